@@ -45,7 +45,8 @@ def months_diff_30day(a: str | Column, b: str | Column) -> Column:
     """Complete days of the absolute difference between two instants, div 30."""
     a = col(a).cast("timestamp_ntz")
     b = col(b).cast("timestamp_ntz")
-    days = F.abs(F.timestamp_diff("DAY", a, b))
+    micros = F.abs(F.timestamp_diff("MICROSECOND", a, b))
+    days = F.floor(micros / F.lit(86_400_000_000))
     return F.floor(days / 30).cast("int")
 
 

@@ -126,3 +126,84 @@ def group_fill(spark: SparkSession, data_dir: str) -> DataFrame:
         (c, "asc_nulls_first") for c in PANEL_MEASURES
     ]
     return group_fill_op(b, "id_unico", order, PANEL_MEASURES)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states the result of the job of the same name over views named after
+# the tables; tests compare the job with it.
+
+_REPORT_DATE_SQL = """CASE WHEN regexp_full_match(fecha_reporte, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+  THEN TRY_CAST(printf('%04d-%02d-%02d', split_part(fecha_reporte, '/', 3)::INT,
+       split_part(fecha_reporte, '/', 2)::INT, split_part(fecha_reporte, '/', 1)::INT) AS DATE) END"""
+
+COMPOSITE_KEY_SQL = """SELECT id_unico, periodo, fecha_carga, tipo_documento || '-' || documento AS cuc_built
+FROM bureau_monthly"""
+
+_PAD_SQL = """CASE WHEN length(documento) >= 8 THEN documento
+  WHEN left(documento, 1) IN ('+', '-') THEN left(documento, 1) || lpad(substr(documento, 2), 7, '0')
+  ELSE lpad(documento, 8, '0') END"""
+
+ZERO_PAD_ID_SQL = f"""SELECT id_unico, periodo, fecha_carga, documento, {_PAD_SQL} AS documento_pad
+FROM bureau_monthly"""
+
+PARSE_DATE_SQL = f"""SELECT id_unico, periodo, fecha_carga, {_REPORT_DATE_SQL} AS fecha FROM bureau_monthly"""
+
+DATE_TO_PERIOD_SQL = f"""SELECT id_unico, periodo, fecha_carga,
+  (year(d) * 100 + month(d))::INT AS report_period
+FROM (SELECT *, {_REPORT_DATE_SQL} AS d FROM bureau_monthly)"""
+
+PERIOD_GAP_SQL = f"""SELECT id_unico, periodo, fecha_carga, report_period,
+  CASE WHEN periodo IS NOT NULL AND report_period IS NOT NULL THEN
+    greatest(abs((periodo // 100) * 12 + periodo % 100 - ((report_period // 100) * 12 + report_period % 100)) - 1, 0)::INT
+  END AS gap
+FROM ({DATE_TO_PERIOD_SQL})"""
+
+MONTHS_DIFF_30DAY_SQL = f"""SELECT id_unico, periodo, fecha_carga,
+  floor(floor(abs(epoch(fecha_carga) - epoch(d::TIMESTAMP)) / 86400) / 30)::INT AS months_30
+FROM (SELECT *, {_REPORT_DATE_SQL} AS d FROM bureau_monthly)"""
+
+MONTHS_DIFF_CALENDAR_SQL = f"""SELECT id_unico, periodo, fecha_carga,
+  abs(12 * (year(fecha_carga) - year(d)) + (month(fecha_carga) - month(d)))::INT AS months_cal
+FROM (SELECT *, {_REPORT_DATE_SQL} AS d FROM bureau_monthly)"""
+
+PARSE_DATETIME_SQL = """SELECT id_unico, periodo, fecha_carga,
+  CAST(COALESCE(
+    CASE WHEN regexp_full_match(fecha_reporte, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+      THEN TRY_CAST(printf('%04d-%02d-%02d', split_part(fecha_reporte, '/', 3)::INT,
+           split_part(fecha_reporte, '/', 2)::INT, split_part(fecha_reporte, '/', 1)::INT) AS DATE) END,
+    CASE WHEN regexp_full_match(fecha_reporte, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+      THEN TRY_CAST(printf('%04d-%02d-%02d', split_part(fecha_reporte, '-', 1)::INT,
+           split_part(fecha_reporte, '-', 2)::INT, split_part(fecha_reporte, '-', 3)::INT) AS DATE) END,
+    CASE WHEN regexp_full_match(fecha_reporte, '[0-9]{6}')
+      THEN TRY_CAST(printf('%04d-%02d-01', substr(fecha_reporte, 1, 4)::INT, substr(fecha_reporte, 5, 2)::INT) AS DATE) END
+  ) AS TIMESTAMP) AS fecha_ts
+FROM bureau_monthly"""
+
+BUREAU_POLICY_LINK_SQL = f"""WITH b AS (SELECT id_unico, periodo, fecha_carga, tipo_documento || '-' || ({_PAD_SQL}) AS cuc_built
+  FROM bureau_monthly),
+c AS (SELECT cuc, count(*) AS n FROM policy_history WHERE cuc IS NOT NULL GROUP BY cuc)
+SELECT b.id_unico, b.periodo, b.fecha_carga, b.cuc_built, c.n IS NOT NULL AS in_policies,
+  coalesce(c.n, 0)::BIGINT AS n_policy_rows
+FROM b LEFT JOIN c ON b.cuc_built = c.cuc"""
+
+BUREAU_LATEST_REPORT_SQL = """SELECT id_unico, periodo, fecha_carga, n_versions, tipo_documento, documento, fecha_reporte,
+  saldo_sbs, linea_tcmax, ingreso, num_ent_sbs, cal_gral
+FROM (SELECT *, count(*) OVER (PARTITION BY id_unico, periodo) AS n_versions,
+  row_number() OVER (PARTITION BY id_unico, periodo ORDER BY fecha_carga DESC NULLS LAST,
+    saldo_sbs DESC NULLS LAST, linea_tcmax DESC NULLS LAST, ingreso DESC NULLS LAST,
+    num_ent_sbs DESC NULLS LAST, tipo_documento DESC NULLS LAST, documento DESC NULLS LAST,
+    fecha_reporte DESC NULLS LAST, cal_gral DESC NULLS LAST) AS rn
+  FROM bureau_monthly WHERE id_unico IS NOT NULL AND periodo IS NOT NULL)
+WHERE rn = 1"""
+
+_FILL_ORDER = ("periodo ASC NULLS FIRST, fecha_carga ASC NULLS FIRST, saldo_sbs ASC NULLS FIRST, "
+               "linea_tcmax ASC NULLS FIRST, ingreso ASC NULLS FIRST, num_ent_sbs ASC NULLS FIRST, cal_gral ASC NULLS FIRST")
+
+GROUP_FILL_SQL = "SELECT id_unico, periodo, fecha_carga, " + ", ".join(
+    f"""CASE WHEN id_unico IS NULL THEN {c} ELSE coalesce({c},
+      first_value({c} IGNORE NULLS) OVER (PARTITION BY id_unico ORDER BY {_FILL_ORDER}
+        ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING),
+      last_value({c} IGNORE NULLS) OVER (PARTITION BY id_unico ORDER BY {_FILL_ORDER}
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) END AS {c}"""
+    for c in PANEL_MEASURES
+) + " FROM bureau_monthly"

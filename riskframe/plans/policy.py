@@ -285,3 +285,179 @@ def repeated_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     h = claim_history_frame(spark, data_dir).select("unnamed_0", "perini")
     train = temporal_split_flags(h, "perini").where("in_train")
     return repeated_holdout_op(train, "unnamed_0", 5, 0.25)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states the result of the job of the same name over views named after
+# the tables; tests compare the job with it.
+
+def _cover_period_sql(c: str) -> str:
+    months = " ".join(f"WHEN '{m}' THEN {i}" for i, m in enumerate(
+        ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"], 1))
+    mon = f"(CASE substr({c}, 4, 3) {months} END)"
+    return (f"(CASE WHEN {mon} IS NOT NULL AND regexp_full_match(substr({c}, 8, 2), '[0-9]{{2}}') "
+            f"THEN ((2000 + substr({c}, 8, 2)::INT) * 100 + {mon})::INT END)")
+
+
+def _idx(c: str) -> str:
+    return f"(({c}) // 100 * 12 + ({c}) % 100)"
+
+
+_CLEANED_WIDE_SQL = f"""SELECT * EXCLUDE (mto_siniestro, mto_reserva, dur_raw),
+  (CASE WHEN peranu_pol IS NOT NULL AND peranu_cert IS NOT NULL THEN dur_raw ELSE 12 END)::INT AS duracion,
+  coalesce(mto_reserva, 0.0) AS mto_siniestro, mto_siniestro AS mto_siniestro_pagado
+FROM (SELECT *, {_idx('least(peranu_pol, peranu_cert)')} - {_idx('perini')} AS dur_raw FROM (
+  SELECT *, {_cover_period_sql('fecinicert')} AS perini, {_cover_period_sql('fecfincert')} AS perfin,
+    {_cover_period_sql("CASE WHEN fecanul <> '15-JUL-01' THEN fecanul END")} AS peranu_pol,
+    {_cover_period_sql('fecanucert')} AS peranu_cert
+  FROM policy_history))
+WHERE perfin - perini = 100 AND prima_emitida > 200"""
+
+POLICY_CLEANING_SQL = f"SELECT {', '.join(POLICY_CLEANING_COLUMNS)} FROM ({_CLEANED_WIDE_SQL})"
+
+_PERIODS_SQL = f"""SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY cuc, placa, periodo ORDER BY unnamed_0) AS rn
+  FROM ({_CLEANED_WIDE_SQL})) WHERE rn = 1"""
+
+
+def _history_sql(first_lag: int) -> str:
+    lags = []
+    for m in ("nro_siniestros", "mto_siniestro"):
+        for k in range(1, 8):
+            off = k - 1 + first_lag
+            src = m if off == 0 else f"lag({m}, {off}) OVER w"
+            lags.append(f"CASE WHEN placa IS NOT NULL THEN {src} END AS {m}_{k}")
+    cnt = [f"nro_siniestros_{k}" for k in range(1, 8)]
+    amt = [f"mto_siniestro_{k}" for k in range(1, 8)]
+    ren = " + ".join(f"({c} IS NOT NULL)::INT" for c in cnt)
+    ntot = " + ".join(f"coalesce({c}, 0)::BIGINT" for c in cnt)
+    atot = " + ".join(f"coalesce({c}, 0.0)" for c in amt)
+    rec = "CASE " + " ".join(
+        "WHEN " + " AND ".join([f"nro_siniestros_{k} >= 1"] + [f"nro_siniestros_{j} = 0" for j in range(1, k)])
+        + f" THEN {k}" for k in range(1, 8)) + " ELSE 0 END"
+    flag = "nro_siniestros_1" if first_lag == 1 else "nro_siniestros"
+    return f"""SELECT *,
+  CASE WHEN placa IS NOT NULL AND {flag} IS NOT NULL THEN 1 ELSE 0 END AS flag_renovacion,
+  CASE WHEN mto_siniestro > 4000 THEN 1 ELSE 0 END AS target1,
+  CASE WHEN nro_siniestros > 0 THEN 1 ELSE 0 END AS target2,
+  mto_siniestro AS target3,
+  ({ren})::INT AS nro_renovaciones,
+  ({ntot})::BIGINT AS nro_siniestros_total,
+  CASE WHEN ({ren}) > 0 THEN ({ntot}) / ({ren}) END AS nro_siniestros_promedio,
+  ({atot}) AS mto_siniestro_total,
+  CASE WHEN ({ren}) > 0 THEN ({atot}) / ({ren}) END AS mto_siniestro_promedio,
+  ({rec})::INT AS recencia
+FROM (SELECT *, {", ".join(lags)} FROM ({_PERIODS_SQL}) WINDOW w AS (PARTITION BY cuc, placa ORDER BY periodo))"""
+
+
+CLAIM_HISTORY_SQL = f"SELECT {', '.join(CLAIM_HISTORY_COLUMNS)} FROM ({_history_sql(1)})"
+
+RENEWAL_SCORING_BASE_SQL = f"""WITH h AS ({_history_sql(0)}),
+pairs AS (SELECT p.cuc, r.placa, min(r.id_asegurado) AS id_asegurado
+  FROM renewals r JOIN persons p ON r.id_asegurado = p.id_persona
+  WHERE p.cuc IS NOT NULL AND r.placa IS NOT NULL GROUP BY p.cuc, r.placa),
+floor AS (SELECT ((max(perini) // 100 * 12 + max(perini) % 100 - 12 - 1) // 12 * 100
+  + (max(perini) // 100 * 12 + max(perini) % 100 - 12 - 1) % 12 + 1) AS f FROM h),
+k AS (SELECT h.*, pairs.id_asegurado, row_number() OVER (PARTITION BY h.placa ORDER BY h.periodo DESC, h.cuc) AS rn
+  FROM h JOIN pairs ON h.cuc = pairs.cuc AND h.placa = pairs.placa, floor WHERE h.periodo >= floor.f)
+SELECT {', '.join(RENEWAL_BASE_COLUMNS)} FROM k WHERE rn = 1"""
+
+PERIOD_PARTS_SQL = "SELECT unnamed_0, (periodo // 100)::INT AS anio, (periodo % 100)::INT AS mes FROM policy_history"
+
+
+def _scale_sql(c: str, levels) -> str:
+    pairs = levels.items() if isinstance(levels, dict) else ((v, i) for i, v in enumerate(levels))
+    return f"(CASE {c} " + " ".join(f"WHEN '{k}' THEN {v}" for k, v in pairs) + " END)::INT"
+
+
+def _geo_sql(c: str) -> str:
+    return (f"CASE WHEN {c} > 100000 THEN substr({c}::BIGINT::VARCHAR, 1, 4) "
+            f"WHEN {c} < 100000 THEN '0' || substr({c}::BIGINT::VARCHAR, 1, 3) END")
+
+
+ORDINAL_FEATURES_SQL = "SELECT unnamed_0, " + ", ".join(
+    [f"{_scale_sql('nse_interno', NSE_LEVELS)} AS nse_interno"]
+    + [f"{_scale_sql(f'nse_interno_{k}', NSE_LEVELS)} AS nse_interno_{k}" for k in (0, 6, 12, 24)]
+    + [f"{_scale_sql(f'cal_gral_{k}', CREDIT_RATINGS)} AS cal_gral_{k}" for k in (0, 6, 12, 24)]
+    + [
+        f"{_scale_sql('sexo', SEX_LEVELS)} AS sexo",
+        f"{_scale_sql('segmento_interno', SEGMENT_LEVELS)} AS segmento_interno",
+        f"{_scale_sql('nse_ubigeo', DISTRICT_NSE_LEVELS)} AS nse_ubigeo",
+        "((CASE substr(grado_instruccion, 1, 3) WHEN 'EDU' THEN 0 WHEN 'ILE' THEN 0 WHEN 'PRI' THEN 0 "
+        "WHEN 'SEC' THEN 2 WHEN 'TEC' THEN 4 WHEN 'SUP' THEN 6 END) + (right(grado_instruccion, 3) = 'ETA')::INT)::INT "
+        "AS grado_instruccion",
+        "2018.0 - TRY_CAST(right(fec_nacimiento, 4) AS DOUBLE) AS edad",
+        f"{_geo_sql('ubigeo')} AS dep_per",
+        f"{_geo_sql('ubigeo_emp')} AS dep_emp",
+    ]
+) + " FROM policy_history"
+
+REPLACE_VALUES_SQL = """SELECT unnamed_0, CASE canaldes WHEN 'BANCA SEGUROS' THEN 'BANCASEGUROS'
+  WHEN 'TELEVENTAS' THEN 'REMOTO' WHEN 'WEB' THEN 'REMOTO' ELSE canaldes END AS canaldes FROM policy_history"""
+
+
+def _window_sql(how: str, frame: str, min_periods: int, suffix: str, cols) -> str:
+    fn = {"sum": "sum", "mean": "avg"}[how]
+    exprs = [
+        f"CASE WHEN cuc IS NOT NULL AND placa IS NOT NULL AND count({c}) OVER f >= {min_periods} "
+        f"THEN {fn}({c}) OVER f END AS {c}{suffix}" for c in cols
+    ]
+    return (f"SELECT unnamed_0, {', '.join(exprs)} FROM policy_history "
+            f"WINDOW f AS (PARTITION BY cuc, placa ORDER BY periodo, unnamed_0 ROWS BETWEEN {frame} AND CURRENT ROW)")
+
+
+ROLLING_SUM_SQL = _window_sql("sum", "2 PRECEDING", 3, "_sum3", ["prima_emitida", "mto_reserva"])
+ROLLING_MEAN_SQL = _window_sql("mean", "2 PRECEDING", 3, "_mean3", ["prima_emitida", "mto_reserva"])
+EXPANDING_SUM_SQL = _window_sql("sum", "UNBOUNDED PRECEDING", 3, "_cumsum", ["prima_emitida", "mto_reserva"])
+EXPANDING_MEAN_SQL = _window_sql("mean", "UNBOUNDED PRECEDING", 3, "_cummean", ["prima_emitida", "mto_reserva"])
+TRAILING_MEAN_SQL = _window_sql("mean", "5 PRECEDING", 1, "_mean6", ["prima_emitida"])
+
+TEXT_TOKEN_COUNTS_SQL = """WITH t AS (
+  SELECT unnamed_0, 'descrip' AS text_column, descrip AS txt FROM policy_history WHERE descrip IS NOT NULL
+  UNION ALL SELECT unnamed_0, 'revisdes', revisdes FROM policy_history WHERE revisdes IS NOT NULL
+  UNION ALL SELECT unnamed_0, 'combo_productos', combo_productos FROM policy_history WHERE combo_productos IS NOT NULL),
+tok AS (SELECT unnamed_0, text_column,
+  unnest(regexp_extract_all(lower(translate(txt, '/()-', ' ')), '[\\p{L}\\p{N}_]{2,}')) AS token FROM t),
+c AS (SELECT unnamed_0, text_column, token, count(*)::INT AS n FROM tok GROUP BY ALL),
+v AS (SELECT text_column, token FROM c GROUP BY ALL HAVING count(*) >= 1000)
+SELECT c.* FROM c JOIN v USING (text_column, token)"""
+
+_ENCODED_ROWS_SQL = f"""SELECT *, {_geo_sql('ubigeo')} AS dep_per, {_geo_sql('ubigeo_emp')} AS dep_emp
+FROM ({_history_sql(1)})"""
+
+RARE_LEVEL_DICTIONARY_SQL = f"""WITH r AS ({_ENCODED_ROWS_SQL}),
+l AS ({' UNION ALL '.join(f"SELECT '{c}' AS column_name, coalesce({c}::VARCHAR, 'nan') AS v FROM r" for c in RARE_LEVEL_COLUMNS)}),
+c AS (SELECT column_name, v, count(*) AS n FROM l GROUP BY ALL),
+k AS (SELECT column_name, CASE WHEN n >= 100 THEN v ELSE 'otro' END AS level, sum(n)::BIGINT AS n_rows FROM c GROUP BY ALL)
+SELECT column_name, level, (row_number() OVER (PARTITION BY column_name ORDER BY level) - 1)::INT AS code, n_rows FROM k"""
+
+APPLY_DICTIONARY_SQL = f"""WITH r AS ({_ENCODED_ROWS_SQL}), d AS ({RARE_LEVEL_DICTIONARY_SQL})
+SELECT unnamed_0, {', '.join(
+    f"coalesce((SELECT code FROM d WHERE d.column_name = '{c}' AND d.level = coalesce(r.{c}::VARCHAR, 'nan')), "
+    f"(SELECT code FROM d WHERE d.column_name = '{c}' AND d.level = 'otro')) AS {c}_code" for c in RARE_LEVEL_COLUMNS)}
+FROM r"""
+
+TEMPORAL_SPLIT_SQL = f"""WITH h AS ({_history_sql(1)}), m AS (SELECT max({_idx('perini')}) AS mx FROM h),
+x AS (SELECT unnamed_0, perini, {_idx('perini')} AS i, mx, mx - 18 AS cut FROM h, m)
+SELECT unnamed_0, perini,
+  coalesce(perini >= 201401 AND i <= cut, false) AS in_train,
+  coalesce(i BETWEEN cut + 1 AND cut + 2, false) AS in_test1,
+  coalesce(i BETWEEN cut + 3 AND cut + 4, false) AS in_test2,
+  coalesce(i BETWEEN cut + 5 AND cut + 6, false) AS in_test3,
+  coalesce(i BETWEEN cut + 1 AND cut + 6, false) AS in_test_all,
+  coalesce(i BETWEEN cut + 1 AND mx, false) AS in_recent
+FROM x"""
+
+VEHICLE_ENRICHMENT_SQL = f"""WITH p AS ({_PERIODS_SQL}),
+reg AS (SELECT placa, motor, marca_revisada, modelo, clase, color1, longitud, ancho, altura, valor_auto_nuevo,
+  anho_fab, TRY_CAST(puertas AS DOUBLE) AS puertas, TRY_CAST(asientos AS DOUBLE) AS asientos FROM vehicle_registry),
+keys AS (SELECT 'K|' || placa AS jk, * EXCLUDE (placa, motor) FROM reg WHERE placa IS NOT NULL
+  UNION ALL SELECT 'F|' || motor AS jk, * EXCLUDE (placa, motor) FROM reg WHERE motor IS NOT NULL),
+lk AS (SELECT * EXCLUDE (rn) FROM (SELECT *, count(*) OVER (PARTITION BY jk) AS n_matches,
+  row_number() OVER (PARTITION BY jk ORDER BY marca_revisada NULLS FIRST, modelo NULLS FIRST, clase NULLS FIRST,
+    color1 NULLS FIRST, longitud NULLS FIRST, ancho NULLS FIRST, altura NULLS FIRST, valor_auto_nuevo NULLS FIRST,
+    anho_fab NULLS FIRST, puertas NULLS FIRST, asientos NULLS FIRST) AS rn FROM keys) WHERE rn = 1)
+SELECT p.unnamed_0, p.cuc, p.placa, p.periodo, coalesce(lk.n_matches, 0)::INT AS n_matches,
+  lk.marca_revisada, lk.modelo, lk.clase, lk.color1, lk.longitud, lk.ancho, lk.altura, lk.valor_auto_nuevo,
+  lk.anho_fab, lk.puertas, lk.asientos, lk.valor_auto_nuevo - p.sumaseg AS auto_diff
+FROM p LEFT JOIN lk ON lk.jk = CASE WHEN p.placa IS NOT NULL THEN 'K|' || p.placa ELSE 'F|' || p.nro_motor END"""
