@@ -11,11 +11,13 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs keep checkpoints, phase outputs and stream state below it, so that a lost
-    executor or a restarted driver finds them again. It must be set by the deployment.
+    executor or a restarted driver finds them again. When the session names no
+    checkpoint folder, a folder below the SQL warehouse is used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # The warehouse folder is shared storage on a cluster as well.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/riskframe-work"
     return root.rstrip("/")
 
 
