@@ -33,3 +33,22 @@ def churn_per_plate(churn: DataFrame, as_of: int, lookback_months: int = 5) -> D
 def latest_churn_per_plate(spark: SparkSession, data_dir: str, as_of: int = 201812) -> DataFrame:
     """Highest churn score per plate in the newest snapshot up to ``as_of``."""
     return churn_per_plate(read_table(spark, data_dir, "churn_scores"), as_of)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LABEL_ENCODE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, v AS value, (dense_rank() OVER (ORDER BY v) - 1)::INT AS code
+FROM (SELECT DISTINCT {c} AS v FROM vehicle_registry WHERE {c} IS NOT NULL)""" for c in REGISTRY_CATEGORIES)
+
+KEEP_TOP_VALUES_SQL = """WITH m AS (SELECT marca_revisada AS v FROM vehicle_registry WHERE marca_revisada IS NOT NULL
+  GROUP BY 1 ORDER BY count(*) DESC, v LIMIT 6),
+c AS (SELECT clase AS v FROM vehicle_registry WHERE clase IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, v LIMIT 6)
+SELECT placa, motor,
+  CASE WHEN marca_revisada IS NULL THEN NULL WHEN marca_revisada IN (SELECT v FROM m) THEN marca_revisada ELSE 'OTRO' END AS marca_top,
+  CASE WHEN clase IS NULL THEN NULL WHEN clase IN (SELECT v FROM c) THEN clase ELSE 'OTRO' END AS clase_top
+FROM vehicle_registry"""
+
+LATEST_CHURN_PER_PLATE_SQL = """WITH s AS (SELECT max(periodo) AS p FROM churn_scores WHERE periodo BETWEEN 201807 AND 201812)
+SELECT p_auto, max(prob) AS prob, max(periodo)::INT AS periodo FROM churn_scores, s
+WHERE periodo = s.p AND p_auto IS NOT NULL GROUP BY p_auto"""
