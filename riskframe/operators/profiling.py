@@ -51,43 +51,28 @@ def _num(c: str):
 
 
 def _moments(df: DataFrame, fields: Sequence[T.StructField], approx: bool) -> DataFrame:
-    """One wide aggregate, reshaped to one row per column."""
-    aggs = []
-    for i, f in enumerate(fields):
-        x = _num(f.name)
-        aggs += [
-            F.count(F.lit(1)).alias(f"rows_{i}") if i == 0 else F.lit(None).alias(f"rows_{i}"),
-            F.count(x).alias(f"cnt_{i}"),
-            F.avg(x).alias(f"mean_{i}"),
-            F.stddev_samp(x).alias(f"std_{i}"),
-            F.min(x).alias(f"min_{i}"),
-            F.max(x).alias(f"max_{i}"),
-        ]
-        if approx:
-            aggs += [
-                F.percentile_approx(x, [0.25, 0.5, 0.75], 10000).alias(f"q_{i}"),
-                F.approx_count_distinct(x, 0.01).alias(f"nd_{i}"),
-            ]
-    one = df.agg(*aggs)
-    rows = []
-    for i, f in enumerate(fields):
-        fields_i = [
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            (F.col("rows_0") - F.col(f"cnt_{i}")).alias("n_null"),
-            F.col(f"cnt_{i}").alias("count"),
-            F.col(f"mean_{i}").alias("mean"),
-            F.col(f"std_{i}").alias("std"),
-            F.col(f"min_{i}").alias("min"),
-            F.col(f"max_{i}").alias("max"),
-        ]
-        if approx:
-            fields_i += [
-                F.col(f"q_{i}")[0].alias("q25"), F.col(f"q_{i}")[1].alias("q50"), F.col(f"q_{i}")[2].alias("q75"),
-                F.col(f"nd_{i}").alias("n_distinct"),
-            ]
-        rows.append(F.struct(*fields_i))
-    return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    """Per-column moments from one grouped aggregate over unpivoted values.
+
+    A narrow aggregate grouped by column name keeps the plan small whatever the number
+    of columns, and partial aggregation sends one buffer per column and task.
+    """
+    long = _long_values_num(df, [f.name for f in fields])
+    v = F.col("value")
+    aggs = [
+        F.count(F.lit(1)).alias("_rows"), F.count(v).alias("count"), F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max"),
+    ]
+    if approx:
+        aggs += [F.percentile_approx(v, [0.25, 0.5, 0.75], 10000).alias("_q"), F.approx_count_distinct(v, 0.01).alias("n_distinct")]
+    agg = long.groupBy("column_name").agg(*aggs)
+    types = df.sparkSession.createDataFrame([(f.name, f.dataType.simpleString()) for f in fields], "column_name string, data_type string")
+    out = F.broadcast(types).join(agg, "column_name", "left")
+    cols = [
+        "column_name", "data_type", (F.col("_rows") - F.col("count")).alias("n_null"), "count", "mean", "std", "min", "max",
+    ]
+    if approx:
+        cols += [F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "n_distinct"]
+    return out.select(*cols)
 
 
 _DESCRIBE_COLUMNS = ["column_name", "data_type", "n_null", "n_distinct", "count", "mean", "std", "min", "q25", "q50", "q75", "max"]
@@ -156,16 +141,23 @@ def _long_values_num(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts of every column's non-null values, in one pass."""
-    aggs = []
-    for i, f in enumerate(df.schema.fields):
+    """HyperLogLog++ distinct counts of every column's non-null values.
+
+    Values are unpivoted as text (numbers keep every distinct value: Spark writes the
+    shortest text that reads back to the same number), so one narrow grouped aggregate
+    serves all columns. NaN counts as missing.
+    """
+    vals = []
+    for f in df.schema.fields:
         x = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
             x = F.when(~F.isnan(x), x)
-        aggs.append(F.approx_count_distinct(x, rsd).alias(f"d{i}"))
-    one = df.agg(*aggs)
-    rows = [F.struct(F.lit(f.name).alias("column_name"), F.col(f"d{i}").alias("n_distinct_approx")) for i, f in enumerate(df.schema.fields)]
-    return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+        vals.append(F.struct(F.lit(f.name).alias("column_name"), x.cast("string").alias("value")))
+    long = df.select(F.explode(F.array(*vals)).alias("_p")).select("_p.*")
+    agg = long.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("n_distinct_approx"))
+    names = df.sparkSession.createDataFrame([(f.name,) for f in df.schema.fields], "column_name string")
+    return F.broadcast(names).join(agg, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("n_distinct_approx"), F.lit(0)).alias("n_distinct_approx"))
 
 
 def column_roles(
