@@ -112,17 +112,56 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
 
     ``n_null``, ``n_distinct``, ``count``, ``mean``, sample ``std``, ``min``, ``max`` and
     linearly interpolated quartiles ``q25``, ``q50``, ``q75``.
+
+    Everything comes from one table of ``(column_name, value, cnt)``, null values
+    included, so the table is scanned and unpivoted once and shuffled once; partial
+    aggregation makes that shuffle as small as the distinct values. The sample variance
+    is the second pass ``sum(cnt * (value - mean)^2)`` over the distinct values.
     """
     fields = [f for f in numeric_columns(df) if columns is None or f.name in columns]
-    moments = _moments(df, fields, approx=False)
-    long = _long_values_num(df, [f.name for f in fields]).where(F.col("value").isNotNull())
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    distinct = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
-    quant = exact_quantiles(counts, [0.25, 0.5, 0.75])
-    out = moments.join(distinct, "column_name", "left").join(quant, "column_name", "left")
-    return out.select(
-        *[F.coalesce(F.col("n_distinct"), F.lit(0)).alias("n_distinct") if c == "n_distinct" else F.col(c) for c in _DESCRIBE_COLUMNS]
+    counts = _long_values_num(df, [f.name for f in fields]).groupBy("column_name", "value").agg(
+        F.count(F.lit(1)).alias("cnt"))
+    v, c = F.col("value"), F.col("cnt")
+    per_column = counts.groupBy("column_name").agg(
+        F.sum(F.when(v.isNull(), c).otherwise(0)).alias("n_null"),
+        F.sum(F.when(v.isNotNull(), c).otherwise(0)).alias("count"),
+        F.count(v).alias("n_distinct"),
+        F.sum(v * c).alias("_total"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+    ).select("*", (F.col("_total") / F.col("count")).alias("mean"))
+    # Null values weigh 0 rather than being filtered out: every branch then reads the
+    # very same aggregate, and its shuffle is computed once and reused.
+    weighted = counts.select("column_name", "value", F.when(v.isNotNull(), c).otherwise(F.lit(0)).alias("w"))
+    # NaN is already null and a null value falls in cell 0, so the cell is never null;
+    # saying so keeps Spark from adding a null filter below the shared aggregate.
+    cell = F.coalesce(numeric_cell("value"), F.lit(0).cast("bigint"))
+    ranked = running_totals(weighted, ["column_name"], "value", ["w"], cell).join(
+        per_column.select("column_name", F.col("count").alias("_n"), F.col("mean").alias("_mean")), "column_name")
+    w = F.col("w")
+    probs = [0.25, 0.5, 0.75]
+    aggs = [F.sum(w * F.pow(v - F.col("_mean"), 2)).alias("_ss"), F.max("_n").alias("_n")]
+    for i, p in enumerate(probs):
+        pos = F.lit(p) * (F.col("_n") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        covers = lambda j: (F.col("w_before") <= j) & (j < F.col("w_before") + w)
+        aggs += [
+            F.max(F.when(covers(lo), v)).alias(f"_lo{i}"),
+            F.max(F.when(covers(hi), v)).alias(f"_hi{i}"),
+            F.max(pos - lo).alias(f"_fr{i}"),
+        ]
+    spread_stats = ranked.groupBy("column_name").agg(*aggs).select(
+        "column_name",
+        F.when(F.col("_n") >= 2, F.sqrt(F.col("_ss") / (F.col("_n") - 1))).alias("std"),
+        *[(F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * F.col(f"_fr{i}")).alias(f"q{int(round(p * 100))}")
+          for i, p in enumerate(probs)],
     )
+    types = df.sparkSession.createDataFrame([(f.name, f.dataType.simpleString()) for f in fields],
+                                            "column_name string, data_type string")
+    out = F.broadcast(types).join(per_column, "column_name", "left").join(spread_stats, "column_name", "left")
+    zero = {"n_null", "n_distinct", "count"}
+    return out.select(*[F.coalesce(F.col(k), F.lit(0)).cast("bigint").alias(k) if k in zero else F.col(k)
+                        for k in _DESCRIBE_COLUMNS])
 
 
 def approx_describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -36,4 +36,18 @@ def table_names(spark: SparkSession) -> dict[str, str]:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of the data set (under its data-set name, when renamed)."""
     actual = spark.conf.get(_ALIAS_PREFIX + name, None) or name
-    return spark.read.parquet(table_path(data_dir, actual))
+    return spread(spark.read.parquet(table_path(data_dir, actual)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A small table stored as one file with one row group is read by a single task, and
+    everything up to the first shuffle (cleaning, unpivoting) would run there. Large
+    tables already give many splits and are returned unchanged, so no shuffle is added
+    at scale. Filters and column pruning still reach the scan through the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
