@@ -18,6 +18,20 @@ from .encoding import _long_values, fit_top_values
 from .ranking import numeric_cell, running_totals
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread input that arrives in fewer partitions than the session has cores.
+
+    The profiles unpivot every column, multiplying the rows by the number of columns
+    before the first shuffle. A small table stored as one file with one row group is
+    read by a single task, which would do all of that alone. Large inputs give many
+    splits and are returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def numeric_columns(df: DataFrame) -> list[T.StructField]:
     return [
         f for f in df.schema.fields
@@ -42,7 +56,7 @@ def table_shape(df: DataFrame, table_name: str) -> DataFrame:
 
 def top_values(df: DataFrame, columns: Sequence[str] | None = None, n: int = 6) -> DataFrame:
     """The ``n`` most frequent non-null values of each text column, with their counts."""
-    return fit_top_values(df, columns if columns is not None else string_columns(df), n)
+    return fit_top_values(spread(df), columns if columns is not None else string_columns(df), n)
 
 
 def _num(c: str):
@@ -119,6 +133,7 @@ def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     is the second pass ``sum(cnt * (value - mean)^2)`` over the distinct values.
     """
     fields = [f for f in numeric_columns(df) if columns is None or f.name in columns]
+    df = spread(df)
     counts = _long_values_num(df, [f.name for f in fields]).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("cnt"))
     v, c = F.col("value"), F.col("cnt")
@@ -171,7 +186,7 @@ def approx_describe_columns(df: DataFrame, columns: Sequence[str] | None = None)
     the count) and distinct counts from HyperLogLog++ with 1% relative standard error.
     """
     fields = [f for f in numeric_columns(df) if columns is None or f.name in columns]
-    return _moments(df, fields, approx=True).select(*_DESCRIBE_COLUMNS)
+    return _moments(spread(df), fields, approx=True).select(*_DESCRIBE_COLUMNS)
 
 
 def _long_values_num(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -186,6 +201,7 @@ def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     shortest text that reads back to the same number), so one narrow grouped aggregate
     serves all columns. NaN counts as missing.
     """
+    df = spread(df)
     vals = []
     for f in df.schema.fields:
         x = F.col(f"`{f.name}`")
@@ -228,7 +244,7 @@ def category_levels(df: DataFrame, columns: Sequence[str] | None = None, max_lev
     per column and are joined back to the distinct pairs.
     """
     cols = columns if columns is not None else string_columns(df)
-    levels = _long_values(df, cols).where(F.col("value").isNotNull()).distinct()
+    levels = _long_values(spread(df), cols).where(F.col("value").isNotNull()).distinct()
     n = levels.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("n_levels")).where(
         F.col("n_levels") < max_levels
     )
