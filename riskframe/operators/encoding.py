@@ -54,11 +54,9 @@ def fit_rare_levels(
         "column_name",
         F.when(F.col("count") >= min_count, F.col("value")).otherwise(F.lit(other)).alias("level"),
         "count",
-    ).groupBy("column_name", "level").agg(F.sum("count").alias("n_rows"))
-    w = Window.partitionBy("column_name").orderBy("level")
-    return collapsed.select(
-        "column_name", "level", (F.row_number().over(w) - 1).cast("int").alias("code"), "n_rows"
-    )
+    ).groupBy("column_name", "level").agg(F.sum("count").alias("n_rows")).withColumn("_one", F.lit(1))
+    ranked = running_totals(collapsed, ["column_name"], "level", ["_one"], text_cell("level"))
+    return ranked.select("column_name", "level", F.col("_one_before").cast("int").alias("code"), "n_rows")
 
 
 def apply_level_codes(
