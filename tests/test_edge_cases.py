@@ -11,7 +11,7 @@ from riskframe.operators.dedupe import dedupe_max_score, keep_extreme
 from riskframe.operators.encoding import fit_rare_levels, fit_sorted_codes
 from riskframe.operators.evaluation import auc_table, roc_curve, temporal_split_flags, threshold_metrics
 from riskframe.operators.history import claim_recency, history_summary, lag_columns
-from riskframe.operators.profiling import describe_columns
+from riskframe.operators.profiling import describe_columns, spread
 from riskframe.operators.windows import group_fill, rolling
 
 
@@ -123,6 +123,41 @@ def test_describe_quartiles(spark):
     assert r["std"] == pytest.approx(4.0311, abs=1e-4)
 
 
+def test_describe_odd_columns(spark):
+    import numpy as np
+    import pandas as pd
+    nan = float("nan")
+    rows = [
+        (1.0, None, 5, -3.5), (nan, None, 5, -3.5), (2.0, None, None, 1e12), (2.0, None, None, -3.5),
+        (None, None, None, 0.0), (7.25, None, None, 1e-9),
+    ]
+    df = spark.createDataFrame(rows, "a double, all_null double, one int, wide double").repartition(3)
+    got = {r["column_name"]: r for r in describe_columns(df).collect()}
+    pdf = pd.DataFrame(rows, columns=["a", "all_null", "one", "wide"]).astype(float)
+    for c in pdf.columns:
+        s = pdf[c].dropna()
+        r = got[c]
+        assert (r["n_null"], r["count"], r["n_distinct"]) == (len(pdf) - len(s), len(s), s.nunique())
+        if s.empty:
+            assert all(r[k] is None for k in ("mean", "std", "min", "max", "q25", "q50", "q75"))
+            continue
+        assert (r["min"], r["max"]) == (s.min(), s.max())
+        assert r["mean"] == pytest.approx(s.mean(), rel=1e-12)
+        assert r["std"] == (pytest.approx(s.std(), rel=1e-9) if len(s) > 1 else None)
+        for q, k in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            assert r[k] == pytest.approx(float(np.quantile(s, q)), rel=1e-12)
+    assert got["one"]["data_type"] == "int" and got["one"]["q50"] == 5.0
+
+
+def test_spread_only_widens_narrow_input(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    assert sorted(r[0] for r in spread(narrow).collect()) == list(range(100))
+    wide = spark.range(100).repartition(cores + 3)
+    assert spread(wide) is wide
+
+
 def test_max_score_keeps_first_row(spark):
     df = spark.createDataFrame([("X", 0.2, "a", 1), ("X", 0.9, "b", 2)], "k string, s double, t string, o int")
     r = dedupe_max_score(df, "k", "s", ["o"]).collect()
