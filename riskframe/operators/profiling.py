@@ -92,35 +92,6 @@ def _moments(df: DataFrame, fields: Sequence[T.StructField], approx: bool) -> Da
 _DESCRIBE_COLUMNS = ["column_name", "data_type", "n_null", "n_distinct", "count", "mean", "std", "min", "q25", "q50", "q75", "max"]
 
 
-def exact_quantiles(long_counts: DataFrame, probs: Sequence[float]) -> DataFrame:
-    """Linearly interpolated quantiles per ``column_name`` from ``(column_name, value, cnt)``.
-
-    With sorted values ``x_0..x_{n-1}``, ``q_p`` lies at position ``p*(n-1)``. Each distinct
-    value covers positions ``[cnt_before, cnt_before + cnt)``; only the values covering the
-    two neighbours of each position are kept, so the result is tiny.
-    """
-    ranked = running_totals(long_counts, ["column_name"], "value", ["cnt"], numeric_cell("value"))
-    totals = long_counts.groupBy("column_name").agg(F.sum("cnt").alias("_n"))
-    r = ranked.join(totals, "column_name")
-    out = []
-    for i, p in enumerate(probs):
-        pos = F.lit(p) * (F.col("_n") - 1)
-        lo = F.floor(pos)
-        hi = F.ceil(pos)
-        covers = lambda j: (F.col("cnt_before") <= j) & (j < F.col("cnt_before") + F.col("cnt"))
-        out += [
-            F.max(F.when(covers(lo), F.col("value"))).alias(f"_lo{i}"),
-            F.max(F.when(covers(hi), F.col("value"))).alias(f"_hi{i}"),
-            F.max(pos - lo).alias(f"_fr{i}"),
-        ]
-    agg = r.groupBy("column_name").agg(*out)
-    cols = [F.col("column_name")]
-    for i, p in enumerate(probs):
-        lo, hi, fr = F.col(f"_lo{i}"), F.col(f"_hi{i}"), F.col(f"_fr{i}")
-        cols.append((lo + (hi - lo) * fr).alias(f"q{int(round(p * 100))}"))
-    return agg.select(*cols)
-
-
 def describe_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Exact description of numeric columns (NaN counts as null).
 

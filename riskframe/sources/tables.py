@@ -37,4 +37,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of the data set (under its data-set name, when renamed)."""
     actual = spark.conf.get(_ALIAS_PREFIX + name, None) or name
     return spark.read.parquet(table_path(data_dir, actual))
-
