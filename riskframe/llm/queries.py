@@ -6,7 +6,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm import bpe, exact, grams, licences, mixing, quality, toxicity, warc
+from riskframe.llm import bpe, exact, grams, licences, mixing, passages, quality, shingles, toxicity, vectors, warc
 from riskframe.session import new_work_dir
 from riskframe.sources.tables import read_table
 
@@ -103,3 +103,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix(sized, cyclic_weights(documents)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).cast("bigint").alias("taken")
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that lie in passages of 35 words or more found elsewhere too, removed from every document."""
+    cleaned = passages.remove_repeated(read_table(spark, data_dir, "documents"), length=35)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of near-duplicates of every embedding, and the group it belongs to."""
+    return vectors.near_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.9)
+
+
+def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near-duplicate texts that every document belongs to."""
+    return shingles.similar_texts(read_table(spark, data_dir, "documents"), k=5, percent=75)

@@ -95,6 +95,15 @@ def window_hashes(code: np.ndarray, k: int, base: int = 0xC2B2AE3D27D4EB4F) -> n
     return mix((total[k:] - total[:-k]) * down[: len(code) - k + 1])
 
 
+def text_codes(words: Words) -> np.ndarray:
+    """Hash of each text's whole word sequence."""
+    sizes = np.diff(words.first)
+    place = np.arange(len(words.code)) - np.repeat(words.first[:-1], sizes)
+    total = np.zeros(len(words.code) + 1, dtype=np.uint64)
+    np.cumsum(mix(words.code + mix(place.astype(np.uint64) + np.uint64(1))), out=total[1:])
+    return mix(total[words.first[1:]] - total[words.first[:-1]] + sizes.astype(np.uint64)).astype(np.int64)
+
+
 def pieces(column: pa.Array, size: int = 1 << 21):
     """Consecutive ``(begin, end)`` row ranges of about ``size`` bytes of text each."""
     _, offsets = text_bytes(column)
