@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.llm.sketch import is_repeated, repeated_counters
 from riskframe.llm.words import Words, mix, pieces, split_words, text_bytes, text_codes, window_hashes
 
 RUN = 8  # words in the runs that represent windows
 WIDTH_BITS = 26  # counters in each of the sketch's two rows
-SLICES = 64
 _SECOND_BASE = 0xD6E8FEB86659FD93
 
 
@@ -49,45 +49,13 @@ def _cells(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def repeated_cells(documents: DataFrame, length: int) -> np.ndarray:
-    """Merge all partitions' sketches; True for each counter that reached two.
+    """Counters of the merged sketch that reached two representatives."""
 
-    The sketch has a fixed size (2**27 counters, 16 MB as bits), whatever the corpus.
-    """
-    per_slice = (2 << WIDTH_BITS) // SLICES
+    def cells(texts: pa.Array) -> np.ndarray:
+        _, chosen, codes = representatives(split_words(*text_bytes(texts)), length)
+        return np.concatenate(_cells(codes[np.unique(chosen)]))
 
-    def count(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in tables:
-            for begin, end in pieces(table.column(0), 8 << 20):
-                words = split_words(*text_bytes(table.column(0).slice(begin, end - begin)))
-                _, chosen, codes = representatives(words, length)
-                cells, n = np.unique(np.concatenate(_cells(codes[np.unique(chosen)])), return_counts=True)
-                # A counter's offset in its slice, with the lowest bit set where it is past one.
-                packed = ((cells % per_slice) << 1 | (n > 1)).astype(np.uint32)
-                ends = np.searchsorted(cells, np.arange(SLICES + 1) * per_slice)
-                yield pa.RecordBatch.from_pydict({
-                    "slice": pa.array(range(SLICES), pa.int32()),
-                    "counters": pa.array([packed[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary()),
-                })
-
-    def merge(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once: dict[int, np.ndarray] = {}
-        more: dict[int, np.ndarray] = {}
-        for table in tables:
-            for part, counters in zip(table.column(0).to_pylist(), table.column(1)):
-                if part not in once:
-                    once[part], more[part] = np.zeros(per_slice, dtype=bool), np.zeros(per_slice, dtype=bool)
-                packed = np.frombuffer(counters.as_buffer(), dtype=np.uint32)
-                at = packed >> 1
-                more[part][at] |= once[part][at] | (packed & 1).astype(bool)
-                once[part][at] = True
-        for part, bits in more.items():
-            yield pa.RecordBatch.from_pydict({"slice": pa.array([part], pa.int32()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
-
-    sketches = documents.select("text").mapInArrow(count, "slice int, counters binary").repartition("slice")
-    out = np.zeros((SLICES, per_slice // 8), dtype=np.uint8)
-    for row in sketches.mapInArrow(merge, "slice int, bits binary").toLocalIterator():
-        out[row["slice"]] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return out.reshape(-1)
+    return repeated_counters(documents, cells, WIDTH_BITS + 1)
 
 
 def repeated_windows(documents: DataFrame, length: int) -> DataFrame:
@@ -103,7 +71,7 @@ def repeated_windows(documents: DataFrame, length: int) -> DataFrame:
                 bits, runs = sketch.value, codes[chosen]
                 keep = np.ones(len(runs), dtype=bool)
                 for cell in _cells(runs):
-                    keep &= (bits[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1).astype(bool)
+                    keep &= is_repeated(bits, cell)
                 windows = windows[keep]
                 if not len(windows):
                     continue

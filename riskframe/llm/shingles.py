@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.components import components
+from riskframe.llm.sketch import is_repeated, repeated_counters
 from riskframe.llm.spread import part_of, parts_of
 from riskframe.llm.words import mix, pieces, split_words, text_bytes, text_codes, window_hashes
 
 FREQUENT = 1 << 16  # shingles that are moved to the end of the order at most
+SKETCH_BITS = 28  # counters for telling unique shingles; half of all shingles are counted
 CHUNK = 1024
 FAN_OUT = 8
 
@@ -63,6 +65,29 @@ def frequent_shingles(documents: DataFrame, k: int) -> np.ndarray:
     return np.sort(np.array([r[0] for r in top.orderBy(F.desc("n"), "code").limit(FREQUENT).collect()], dtype=np.int64).astype(np.uint64))
 
 
+def _counters(codes: np.ndarray) -> np.ndarray:
+    return (codes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+
+
+def repeated_shingles(documents: DataFrame, k: int) -> np.ndarray:
+    """Sketch of the shingles with an odd hash that occur in two texts or more."""
+
+    def counters(texts: pa.Array) -> np.ndarray:
+        codes = np.concatenate([c for _, sets in shingle_sets(texts, k) for c in sets] or [np.zeros(0, np.uint64)])
+        return _counters(codes[codes & np.uint64(1) == 1])
+
+    return repeated_counters(documents, counters, SKETCH_BITS)
+
+
+def rare_first(shingles: np.ndarray, frequent: np.ndarray, repeated: np.ndarray, size: int) -> np.ndarray:
+    """The first ``size`` shingles in the common order: unique, not counted, repeated, frequent."""
+    odd = shingles & np.uint64(1) == 1
+    rank = np.where(odd, 2 * is_repeated(repeated, _counters(shingles)), 1)
+    if len(frequent):
+        rank[frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] == shingles] = 3
+    return shingles[np.argsort(rank, kind="stable")[:size]]
+
+
 def _chains(token: np.ndarray, low: np.ndarray, high: np.ndarray, code: np.ndarray, ratio: float):
     """Chain entries that share a token and whose sizes may link: the merged entries and the links."""
     order = np.lexsort((low, token))
@@ -81,7 +106,9 @@ def _chains(token: np.ndarray, low: np.ndarray, high: np.ndarray, code: np.ndarr
 
 def candidate_links(documents: DataFrame, k: int, ratio: float, buckets: int) -> DataFrame:
     """Links ``a``, ``b`` between set codes whose components contain every similar pair."""
-    often = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents, k))
+    context = documents.sparkSession.sparkContext
+    often = context.broadcast(frequent_shingles(documents, k))
+    repeated = context.broadcast(repeated_shingles(documents, k))
     schema = "bucket int, token binary, low binary, high binary, code binary"
 
     def prefixes(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,11 +120,7 @@ def candidate_links(documents: DataFrame, k: int, ratio: float, buckets: int) ->
                 tokens = []
                 for s in sets:
                     size = len(s) - int(np.ceil(len(s) * ratio - 1e-9)) + 1
-                    if len(often.value):
-                        place = np.minimum(np.searchsorted(often.value, s), len(often.value) - 1)
-                        common = often.value[place] == s
-                        s = np.concatenate((s[~common][:size], s[common][:size]))
-                    tokens.append(s[:size])
+                    tokens.append(rare_first(s, often.value, repeated.value, size))
                 n = np.array([len(s) for s in sets], dtype=np.int64)
                 lengths = [len(t) for t in tokens]
                 size, code = np.repeat(n, lengths), np.repeat(np.array([set_code(s) for s in sets], dtype=np.int64), lengths)
