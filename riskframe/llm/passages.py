@@ -13,10 +13,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.sketch import is_repeated, repeated_counters
+from riskframe.llm.spread import PARTS, part_of
 from riskframe.llm.words import Words, mix, pieces, split_words, text_bytes, text_codes, window_hashes
 
 RUN = 8  # words in the runs that represent windows
@@ -60,69 +62,77 @@ def repeated_cells(documents: DataFrame, length: int) -> np.ndarray:
 
 def repeated_windows(documents: DataFrame, length: int) -> DataFrame:
     """First words of all windows that also start elsewhere: ``text_code``, ``starts`` (int32 array
-    as binary; one text may have several rows). Texts with equal words share a ``text_code``."""
+    as binary; one text may have several rows). Texts with equal words share a ``text_code``.
+
+    Windows are grouped by 96 bits of hash, in buckets whose number follows the corpus size.
+    """
     sketch = documents.sparkSession.sparkContext.broadcast(repeated_cells(documents, length))
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = 1 << int(np.clip(np.ceil(np.log2(max(1, size / 1_000_000))), 3, 24))
+    kinds = [("a", "<i8"), ("b", "<i4"), ("text", "<i8"), ("start", "<i4")]
+    schema = "bucket int, a binary, b binary, text binary, start binary"
+
+    def repeats(columns: list[np.ndarray], most: int) -> list[np.ndarray]:
+        """Sort by window; of the equal windows of one text keep ``most`` at the same place."""
+        order = np.lexsort(columns[::-1])
+        columns = [c[order] for c in columns]
+        extra = np.zeros(len(order), dtype=bool)
+        extra[most:] = np.logical_and.reduce([c[most:] == c[: len(c) - most] for c in columns])
+        return [c[~extra] for c in columns]
 
     def candidates(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
             for begin, end in pieces(table.column(0), 8 << 20):
                 words = split_words(*text_bytes(table.column(0).slice(begin, end - begin)))
                 windows, chosen, codes = representatives(words, length)
-                bits, runs = sketch.value, codes[chosen]
+                runs = codes[chosen]
                 keep = np.ones(len(runs), dtype=bool)
                 for cell in _cells(runs):
-                    keep &= is_repeated(bits, cell)
+                    keep &= is_repeated(sketch.value, cell)
                 windows = windows[keep]
                 if not len(windows):
                     continue
                 text = np.searchsorted(words.first, windows, side="right") - 1
-                keys = [window_hashes(words.code, length, *base)[windows].astype(np.int64) for base in ((), (_SECOND_BASE,))]
-                refs = np.empty(len(windows), dtype=[("text", "<i8"), ("start", "<i4")])
-                refs["text"], refs["start"] = text_codes(words)[text], windows - words.first[text]
-                # Equal windows of this piece travel as one row, and copies of one text count twice at most.
-                order = np.lexsort((refs["start"], refs["text"], keys[1], keys[0]))
-                a, b, refs = keys[0][order], keys[1][order], refs[order]
-                third = np.zeros(len(a), dtype=bool)
-                third[2:] = (a[2:] == a[:-2]) & (b[2:] == b[:-2]) & (refs[2:] == refs[:-2])
-                a, b, refs = a[~third], b[~third], refs[~third]
-                heads = np.flatnonzero(np.concatenate(([True], (a[1:] != a[:-1]) | (b[1:] != b[:-1]))))
-                offsets = np.concatenate((heads, [len(a)])) * refs.itemsize
-                places = pa.Array.from_buffers(pa.large_binary(), len(heads), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(refs.tobytes())])
-                yield pa.RecordBatch.from_pydict({"a": pa.array(a[heads]), "b": pa.array(b[heads]), "places": places.cast(pa.binary())})
+                columns = repeats([
+                    window_hashes(words.code, length)[windows].astype(np.int64),
+                    (window_hashes(words.code, length, _SECOND_BASE)[windows] >> np.uint64(32)).astype(np.int32),
+                    text_codes(words)[text], (windows - words.first[text]).astype(np.int32),
+                ], 2)
+                # The first column is in order, so buckets are consecutive ranges of it.
+                bucket = (columns[0] >> (64 - buckets.bit_length() + 1)).astype(np.int32)
+                heads = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
+                ends = [*heads[1:].tolist(), len(bucket)]
+                blobs = [pa.array([c[i:j].tobytes() for i, j in zip(heads.tolist(), ends)], pa.binary()) for c in columns]
+                yield pa.RecordBatch.from_arrays([pa.array(bucket[heads]), *blobs], ["bucket", "a", "b", "text", "start"])
 
     def matches(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Keep the places of keys with two places or more; equal keys are neighbours here."""
-        kind = np.dtype([("text", "<i8"), ("start", "<i4")])
-        key, single, found, size = None, None, [], 0
-
-        def out() -> pa.RecordBatch:
-            refs = np.concatenate(found)
-            refs = refs[np.lexsort((refs["start"], refs["text"]))]
-            refs = refs[np.concatenate(([True], refs[1:] != refs[:-1]))]
-            heads = np.flatnonzero(np.concatenate(([True], refs["text"][1:] != refs["text"][:-1])))
-            starts = [r.tobytes() for r in np.split(np.ascontiguousarray(refs["start"]), heads[1:])]
-            return pa.RecordBatch.from_pydict({"text_code": pa.array(refs["text"][heads]), "starts": pa.array(starts, pa.binary())})
+        """Windows of each bucket that stand in two places or more."""
+        current, held = None, []
+
+        def out() -> Iterator[pa.RecordBatch]:
+            if not held:
+                return
+            columns = repeats([np.concatenate(c) for c in zip(*held)], 2)
+            held.clear()
+            same = (columns[0][1:] == columns[0][:-1]) & (columns[1][1:] == columns[1][:-1])
+            many = np.concatenate((same, [False])) | np.concatenate(([False], same))
+            text, start = repeats([c[many] for c in columns[2:]], 1)
+            if len(text):
+                heads = np.flatnonzero(np.concatenate(([True], text[1:] != text[:-1])))
+                ends = [*heads[1:].tolist(), len(text)]
+                starts = [start[i:j].tobytes() for i, j in zip(heads.tolist(), ends)]
+                yield pa.RecordBatch.from_pydict({"text_code": pa.array(text[heads]), "starts": pa.array(starts, pa.binary())})
 
         for table in tables:
-            for a, b, places in zip(table.column(0).to_pylist(), table.column(1).to_pylist(), table.column(2)):
-                refs = np.frombuffer(places.as_buffer(), dtype=kind)
-                if (a, b) != key:
-                    key, single = (a, b), refs if len(refs) == 1 else None
-                    if single is not None:
-                        continue
-                elif single is not None:
-                    found.append(single)
-                    single = None
-                found.append(refs)
-                size += len(refs)
-                if size > 1 << 20:
-                    yield out()
-                    found, size = [], 0
-        if found:
-            yield out()
-
-    rows = documents.select("text").mapInArrow(candidates, "a bigint, b bigint, places binary")
-    return rows.repartition("a").sortWithinPartitions("a", "b").mapInArrow(matches, "text_code bigint, starts binary")
+            for bucket, *blobs in zip(table.column(0).to_pylist(), *[table.column(i) for i in range(1, 5)]):
+                if bucket != current:
+                    yield from out()
+                    current = bucket
+                held.append([np.frombuffer(b.as_buffer(), dtype=kind) for b, (_, kind) in zip(blobs, kinds)])
+        yield from out()
+
+    rows = documents.select("text").mapInArrow(candidates, schema)
+    return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(matches, "text_code bigint, starts binary")
 
 
 def remove_repeated(documents: DataFrame, length: int = 35) -> DataFrame:
@@ -132,16 +142,25 @@ def remove_repeated(documents: DataFrame, length: int = 35) -> DataFrame:
     ``kept`` (remaining words joined by a space), one row per document. All windows are judged
     on the input. Null and empty texts have no words; texts shorter than ``length`` words stay.
     """
-    def codes(texts: pd.Series) -> pd.Series:
-        column = pa.array(texts, pa.large_string())
-        out = [text_codes(split_words(*text_bytes(column.slice(a, b - a)))) for a, b in pieces(column)]
-        return pd.Series(np.concatenate(out) if out else np.zeros(0, np.int64))
+    kind = documents.schema["doc_id"].dataType.simpleString()
+
+    def pack(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Texts with their codes, compressed for the shuffle."""
+        packer = zstandard.ZstdCompressor(level=1)
+        for table in tables:
+            for begin, end in pieces(table.column(2)):
+                texts = table.column(2).slice(begin, end - begin)
+                packed = [packer.compress((t or "").encode()) for t in texts.to_pylist()]
+                columns = [table.column(0).slice(begin, end - begin), table.column(1).slice(begin, end - begin)]
+                codes = pa.array(text_codes(split_words(*text_bytes(texts))))
+                yield pa.RecordBatch.from_arrays([*columns, codes, pa.array(packed, pa.binary())], ["doc_id", "part", "text_code", "packed"])
 
     def clean(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpacker = zstandard.ZstdDecompressor()
         for frame in frames:
             rows = []
-            for text, starts in zip(frame["text"], frame["starts"]):
-                words = (text or "").encode().split()
+            for packed, starts in zip(frame["packed"], frame["starts"]):
+                words = unpacker.decompress(packed).split()
                 n = len(words)
                 if starts is not None and len(starts):
                     at = np.unique(np.frombuffer(b"".join(starts), dtype=np.int32))
@@ -152,12 +171,11 @@ def remove_repeated(documents: DataFrame, length: int = 35) -> DataFrame:
             out.insert(0, "doc_id", frame["doc_id"].to_numpy())
             yield out
 
-    spread = 32
     starts = repeated_windows(documents, length).groupBy("text_code").agg(F.collect_list("starts").alias("starts"))
-    starts = starts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-    code = F.pandas_udf(codes, "bigint")
-    coded = documents.select("doc_id", "text", code("text").alias("text_code"), F.pmod(F.xxhash64("doc_id"), F.lit(spread)).cast("int").alias("part"))
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    return coded.join(starts, ["text_code", "part"], "left").select("doc_id", "text", "starts").mapInPandas(
+    starts = starts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    coded = documents.select("doc_id", part_of("doc_id").alias("part"), "text").mapInArrow(
+        pack, f"doc_id {kind}, part int, text_code bigint, packed binary"
+    )
+    return coded.join(starts, ["text_code", "part"], "left").select("doc_id", "packed", "starts").mapInPandas(
         clean, f"doc_id {kind}, n_words bigint, n_removed bigint, kept string"
     )
