@@ -82,7 +82,7 @@ def repeated_windows(documents: DataFrame, length: int) -> DataFrame:
 
     def candidates(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
-            for begin, end in pieces(table.column(0), 8 << 20):
+            for begin, end in pieces(table.column(0), 2 << 20):
                 words = split_words(*text_bytes(table.column(0).slice(begin, end - begin)))
                 windows, chosen, codes = representatives(words, length)
                 runs = codes[chosen]

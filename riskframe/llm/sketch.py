@@ -26,7 +26,7 @@ def repeated_counters(documents: DataFrame, counters_of: Callable[[pa.Array], np
 
     def count(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in tables:
-            for begin, end in pieces(table.column(0), 8 << 20):
+            for begin, end in pieces(table.column(0), 2 << 20):
                 hits = np.sort(counters_of(table.column(0).slice(begin, end - begin)))
                 heads = np.flatnonzero(np.concatenate(([True], hits[1:] != hits[:-1]))) if len(hits) else np.zeros(0, np.int64)
                 n = np.diff(np.concatenate((heads, [len(hits)])))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.components import components, forest
 from riskframe.llm.spread import part_of, parts_of
 
-TILE = 2048
+TILE_VALUES = 1 << 19  # components on each side of a tile
 
 
 def usable(vector: Column) -> Column:
@@ -64,7 +64,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, pivots: int | None = N
         vectors.where(good & F.col("vec_id").isNotNull()).groupBy("embedding")
         .agg(F.min("vec_id").cast("bigint").alias("id"), F.count("*").alias("copies")).checkpoint()
     )
-    number = pivots or int(np.clip(np.sqrt(groups.count()) / 10, 4, 4096))
+    number = pivots or int(np.clip(np.sqrt(groups.count()) / 30, 4, 4096))
     chosen = [r[0] for r in groups.orderBy(F.xxhash64("embedding"), "id").limit(number).select("embedding").collect()]
     centres = {}
     for size in {len(v) for v in chosen}:
@@ -93,7 +93,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, pivots: int | None = N
             yield pd.DataFrame([(s, c, own, len(at)) for s, c, at, own in cells(frame)], columns=["size", "cell", "own", "n"])
 
     totals = groups.select("embedding").mapInPandas(count, "size int, cell int, own boolean, n bigint").groupBy("size", "cell", "own").agg(F.sum("n"))
-    blocks = {tuple(r[:3]): -(-r[3] // TILE) for r in totals.collect()}  # two rows per pivot
+    blocks = {tuple(r[:3]): -(-r[3] * r[0] // TILE_VALUES) for r in totals.collect()}  # two rows per pivot
 
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
