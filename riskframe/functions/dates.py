@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ._util import col
 
 DAY_MONTH_YEAR = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 YEAR_MONTH = r"^[0-9]{6}$"
 
 

@@ -52,7 +52,12 @@ def keep_first_ranked(df: DataFrame, keys: Sequence[str], order_by: Sequence[str
 
 
 def dedupe_max_score(df: DataFrame, key: str, score: str, order_by: Sequence[str]) -> DataFrame:
-    """First row per key, with only ``score`` replaced by the key's maximum score."""
-    first = keep_first(df.drop(score).withColumn("_key", F.col(key)), ["_key"], order_by)
-    best = df.groupBy(F.col(key).alias("_key")).agg(F.max(score).alias(score))
-    return first.join(best, first["_key"].eqNullSafe(best["_key"]), "left").drop("_key").select(*df.columns)
+    """First row per key, with only ``score`` replaced by the key's maximum score.
+
+    The row kept for null keys keeps its own score.
+    """
+    first = keep_first(df.withColumn("_key", F.col(key)).withColumnRenamed(score, "_own"), ["_key"], order_by)
+    best = df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.max(score).alias(score))
+    return first.join(best, first["_key"] == best["_key"], "left").withColumn(
+        score, F.when(F.col(key).isNull(), F.col("_own")).otherwise(F.col(score))
+    ).select(*df.columns)

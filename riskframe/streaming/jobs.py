@@ -21,7 +21,7 @@ from . import tables as vt
 
 def _stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     schema = spark.read.parquet(table_path(data_dir, name)).schema
-    return vt.file_stream(spark, data_dir.rstrip("/"), f"{name}.parquet", schema, max_files)
+    return vt.table_stream(spark, data_dir, name, schema, max_files)
 
 
 # ---------------------------------------------------------------- policy cleaning
@@ -111,7 +111,7 @@ CHURN_SCHEMA = "p_auto string, prob double, periodo int"
 def run_churn_latest(source: DataFrame, table: str, checkpoint: str, as_of: int = 201812, lookback_months: int = 5) -> None:
     """Keep the newest snapshot's highest score per plate; a newer snapshot replaces all."""
     lo = period_add(F.lit(as_of), -lookback_months)
-    rows = source.where((F.col("periodo") >= lo) & (F.col("periodo") <= as_of) & F.col("p_auto").isNotNull())
+    rows = source.where((F.col("periodo") >= lo) & (F.col("periodo") <= as_of))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -120,7 +120,7 @@ def run_churn_latest(source: DataFrame, table: str, checkpoint: str, as_of: int
         def merge(prev):
             if newest is None:
                 return prev if prev is not None else spark.createDataFrame([], CHURN_SCHEMA)
-            snap = batch.where(F.col("periodo") == newest).groupBy("p_auto").agg(
+            snap = batch.where((F.col("periodo") == newest) & F.col("p_auto").isNotNull()).groupBy("p_auto").agg(
                 F.max("prob").alias("prob"), F.max("periodo").alias("periodo"))
             if prev is None:
                 return snap

@@ -11,6 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.tables import table_path
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -69,6 +71,15 @@ def file_stream(spark: SparkSession, folder: str, name_glob: str, schema, max_fi
     return r.parquet(folder)
 
 
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
+    """A table of a data folder as a stream, whether it is one file or a folder of part files."""
+    path = table_path(data_dir, name)
+    files = spark.read.parquet(path).inputFiles()
+    if files and all(f.rstrip("/").endswith(f"/{name}.parquet") for f in files):
+        return file_stream(spark, data_dir.rstrip("/"), f"{name}.parquet", schema, max_files)
+    return file_stream(spark, path, "*.parquet", schema, max_files)
+
+
 def run_available(writer, checkpoint: str) -> None:
     """Process everything available now, then stop (restartable from ``checkpoint``)."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
