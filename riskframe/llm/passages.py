@@ -60,9 +60,15 @@ def repeated_cells(documents: DataFrame, length: int) -> np.ndarray:
     return repeated_counters(documents, cells, WIDTH_BITS + 1)
 
 
+def _keys(words: Words, part: pa.Array) -> np.ndarray:
+    """Key of each text: a hash of its words, with the document's part in the lowest bits, so
+    that many copies of one text do not share a key."""
+    return text_codes(words) // PARTS * PARTS + part.to_numpy(zero_copy_only=False)
+
+
 def repeated_windows(documents: DataFrame, length: int) -> DataFrame:
     """First words of all windows that also start elsewhere: ``text_code``, ``starts`` (int32 array
-    as binary; one text may have several rows). Texts with equal words share a ``text_code``.
+    as binary; one text may have several rows).
 
     Windows are grouped by 96 bits of hash, in buckets whose number follows the corpus size.
     """
@@ -96,7 +102,7 @@ def repeated_windows(documents: DataFrame, length: int) -> DataFrame:
                 columns = repeats([
                     window_hashes(words.code, length)[windows].astype(np.int64),
                     (window_hashes(words.code, length, _SECOND_BASE)[windows] >> np.uint64(32)).astype(np.int32),
-                    text_codes(words)[text], (windows - words.first[text]).astype(np.int32),
+                    _keys(words, table.column(1).slice(begin, end - begin))[text], (windows - words.first[text]).astype(np.int32),
                 ], 2)
                 # The first column is in order, so buckets are consecutive ranges of it.
                 bucket = (columns[0] >> (64 - buckets.bit_length() + 1)).astype(np.int32)
@@ -131,7 +137,7 @@ def repeated_windows(documents: DataFrame, length: int) -> DataFrame:
                 held.append([np.frombuffer(b.as_buffer(), dtype=kind) for b, (_, kind) in zip(blobs, kinds)])
         yield from out()
 
-    rows = documents.select("text").mapInArrow(candidates, schema)
+    rows = documents.select("text", part_of("doc_id")).mapInArrow(candidates, schema)
     return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(matches, "text_code bigint, starts binary")
 
 
@@ -151,9 +157,10 @@ def remove_repeated(documents: DataFrame, length: int = 35) -> DataFrame:
             for begin, end in pieces(table.column(2)):
                 texts = table.column(2).slice(begin, end - begin)
                 packed = [packer.compress((t or "").encode()) for t in texts.to_pylist()]
-                columns = [table.column(0).slice(begin, end - begin), table.column(1).slice(begin, end - begin)]
-                codes = pa.array(text_codes(split_words(*text_bytes(texts))))
-                yield pa.RecordBatch.from_arrays([*columns, codes, pa.array(packed, pa.binary())], ["doc_id", "part", "text_code", "packed"])
+                keys = pa.array(_keys(split_words(*text_bytes(texts)), table.column(1).slice(begin, end - begin)))
+                yield pa.RecordBatch.from_arrays(
+                    [table.column(0).slice(begin, end - begin), keys, pa.array(packed, pa.binary())], ["doc_id", "text_code", "packed"]
+                )
 
     def clean(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unpacker = zstandard.ZstdDecompressor()
@@ -172,10 +179,9 @@ def remove_repeated(documents: DataFrame, length: int = 35) -> DataFrame:
             yield out
 
     starts = repeated_windows(documents, length).groupBy("text_code").agg(F.collect_list("starts").alias("starts"))
-    starts = starts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
     coded = documents.select("doc_id", part_of("doc_id").alias("part"), "text").mapInArrow(
-        pack, f"doc_id {kind}, part int, text_code bigint, packed binary"
+        pack, f"doc_id {kind}, text_code bigint, packed binary"
     )
-    return coded.join(starts, ["text_code", "part"], "left").select("doc_id", "packed", "starts").mapInPandas(
+    return coded.join(starts, "text_code", "left").select("doc_id", "packed", "starts").mapInPandas(
         clean, f"doc_id {kind}, n_words bigint, n_removed bigint, kept string"
     )
