@@ -1,12 +1,16 @@
 """Hashed character n-grams of many texts at once, and bounded samples of labelled texts."""
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import pickle
+from collections.abc import Callable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Model = TypeVar("Model")
 _FACTORS = np.array([2654435761, 2246822519, 3266489917, 668265263, 374761393, 1274126177], dtype=np.uint32)
 
 
@@ -75,3 +79,18 @@ def labelled_texts(
         .groupBy("doc_id").agg(F.max("label").alias("label"), F.max("text").alias("text"))
         .select("text", "label")
     )
+
+
+def train_in_task(features: DataFrame, train: Callable[[pd.DataFrame], Model]) -> Model:
+    """The model that ``train`` makes of all rows of a bounded sample, in one task.
+
+    Only the model reaches the driver; a lost task is run again like any other.
+    """
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([pd.DataFrame(columns=columns), *frames], ignore_index=True)
+        yield pd.DataFrame({"model": [pickle.dumps(train(rows))]})
+
+    columns = features.columns
+    made = features.repartition(1).mapInPandas(run, "model binary").first()
+    return pickle.loads(made["model"]) if made else train(pd.DataFrame(columns=columns))

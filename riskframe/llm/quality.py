@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.grams import batches, gram_buckets, range_sums
+from riskframe.llm.grams import batches, gram_buckets, range_sums, train_in_task
 from riskframe.llm.words import split_words, text_bytes
 
 GRAM_SIZES = (2, 3, 4)
@@ -49,9 +49,9 @@ def subwords(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndar
 def fit_quality(sample: DataFrame, dimensions: int = 8, epochs: int = 4, rate: float = 0.5, seed: int = 7) -> QualityModel:
     """Fit on a bounded sample with columns ``text`` and ``label`` (0 or 1).
 
-    Spark tasks turn texts into feature shares; numpy's stochastic gradient descent then
-    learns vectors and output weights together. Without rows every score is 0.5; with one
-    class only, scores lean to that class.
+    Many tasks turn texts into feature shares; numpy's stochastic gradient descent then
+    learns vectors and output weights together in one task. Without rows every score is 0.5;
+    with one class only, scores lean to that class.
     """
 
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -65,12 +65,19 @@ def fit_quality(sample: DataFrame, dimensions: int = 8, epochs: int = 4, rate: f
                     shares.append((n / max(1, n.sum())).astype("float32").tobytes())
             yield pd.DataFrame({"label": frame["label"], "ids": ids, "shares": shares})
 
-    rows = sample.mapInPandas(features, "label int, ids binary, shares binary").collect()
-    rows.sort(key=lambda r: (r["label"], len(r["ids"]), bytes(r["ids"][:64]), bytes(r["shares"][:64])))
+    return train_in_task(
+        sample.mapInPandas(features, "label int, ids binary, shares binary"),
+        lambda rows: _descend(rows, dimensions, epochs, rate, seed),
+    )
+
+
+def _descend(rows: pd.DataFrame, dimensions: int, epochs: int, rate: float, seed: int) -> QualityModel:
+    """Gradient descent over ``label``, ``ids`` (packed features) and their ``shares`` of every text."""
+    rows = sorted(zip(rows["label"], rows["ids"], rows["shares"]), key=lambda r: (r[0], len(r[1]), r[1][:64], r[2][:64]))
     rng = np.random.default_rng(seed)
     vectors = ((rng.random((OTHER + 1, dimensions)) - 0.5) / dimensions).astype(np.float32)
     output = np.zeros((dimensions, 2), dtype=np.float32)
-    data = [(r["label"], np.frombuffer(r["ids"], np.int32), np.frombuffer(r["shares"], np.float32)) for r in rows]
+    data = [(label, np.frombuffer(ids, np.int32), np.frombuffer(shares, np.float32)) for label, ids, shares in rows]
     for epoch in range(epochs):
         step = np.float32(rate * (1 - epoch / epochs))
         for i in rng.permutation(len(data)):

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.grams import batches, gram_buckets
+from riskframe.llm.grams import batches, gram_buckets, train_in_task
 
 GRAM_SIZES = (4, 5)
 BITS = 18
@@ -43,9 +43,9 @@ def distinct_grams(texts: list[str]) -> Iterator[np.ndarray]:
 def fit_toxicity(sample: DataFrame, epochs: int = 6, seed: int = 7) -> ToxicityModel:
     """Fit on a bounded sample with columns ``text`` and ``label`` (0 or 1).
 
-    The n-grams are extracted by Spark tasks; the gradient descent runs in numpy on the
-    sample's features. With no rows, or rows of one class only, the score is constant: the
-    share of label 1, or 0 without rows.
+    The n-grams are extracted by many tasks; the gradient descent runs in numpy in one task
+    on the sample's features. With no rows, or rows of one class only, the score is constant:
+    the share of label 1, or 0 without rows.
     """
 
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -53,13 +53,19 @@ def fit_toxicity(sample: DataFrame, epochs: int = 6, seed: int = 7) -> ToxicityM
             grams = [g.astype("int32").tobytes() for part in batches(frame["text"]) for g in distinct_grams(part)]
             yield pd.DataFrame({"label": frame["label"], "grams": grams})
 
-    rows = sample.mapInPandas(features, "label int, grams binary").collect()
-    rows.sort(key=lambda r: (r["label"], len(r["grams"]), bytes(r["grams"][:64])))
-    y = np.array([r["label"] for r in rows], dtype=float)
+    return train_in_task(
+        sample.mapInPandas(features, "label int, grams binary"), lambda rows: _descend(rows, epochs, seed)
+    )
+
+
+def _descend(rows: pd.DataFrame, epochs: int, seed: int) -> ToxicityModel:
+    """Gradient descent over ``label`` and ``grams`` (packed buckets) of every text."""
+    rows = sorted(zip(rows["label"], rows["grams"]), key=lambda r: (r[0], len(r[1]), r[1][:64]))
+    y = np.array([label for label, _ in rows], dtype=float)
     if len(set(y)) < 2:
         share = float(y.mean()) if len(y) else 0.0
         return ToxicityModel(np.zeros(1 << BITS, np.float32), 30.0 if share else -30.0)
-    grams = [np.frombuffer(r["grams"], dtype=np.int32) for r in rows]
+    grams = [np.frombuffer(g, dtype=np.int32) for _, g in rows]
     seen = np.ones((2, 1 << BITS))
     for g, label in zip(grams, y.astype(int)):
         seen[label][g] += 1
