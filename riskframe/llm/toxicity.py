@@ -1,9 +1,11 @@
 """Toxicity scores from character n-grams scaled by naive Bayes log-count ratios.
 
 Each distinct n-gram of a text is a feature whose value is the log-ratio of its smoothed
-document frequencies in toxic and other texts. A logistic regression on these features,
-trained by adaptive gradient descent, gives the score. Distinct n-grams, not counts, decide:
-a single insult weighs as much in a long text as in a short one.
+document frequencies in toxic and other texts. Ratios are drawn towards 0 by a multiple of
+their standard error, so n-grams that differ by chance count nothing, however many a long text
+holds. A logistic regression on these features, trained by adaptive gradient descent, gives the
+score. Distinct n-grams, not counts, decide: a single insult weighs as much in a long text as
+in a short one.
 """
 from __future__ import annotations
 
@@ -19,6 +21,8 @@ from riskframe.llm.grams import batches, gram_buckets, train_in_task
 
 GRAM_SIZES = (4, 5)
 BITS = 18
+SMOOTHING = 3.0  # documents added to every n-gram's counts, at the overall share of each class
+CERTAINTY = 2.5  # standard errors by which a log-count ratio must differ from 0
 
 
 @dataclass(frozen=True)
@@ -40,7 +44,7 @@ def distinct_grams(texts: list[str]) -> Iterator[np.ndarray]:
         yield found[seen[found] == place]
 
 
-def fit_toxicity(sample: DataFrame, epochs: int = 6, seed: int = 7) -> ToxicityModel:
+def fit_toxicity(sample: DataFrame, epochs: int = 10, seed: int = 7) -> ToxicityModel:
     """Fit on a bounded sample with columns ``text`` and ``label`` (0 or 1).
 
     The n-grams are extracted by many tasks; the gradient descent runs in numpy in one task
@@ -66,23 +70,35 @@ def _descend(rows: pd.DataFrame, epochs: int, seed: int) -> ToxicityModel:
         share = float(y.mean()) if len(y) else 0.0
         return ToxicityModel(np.zeros(1 << BITS, np.float32), 30.0 if share else -30.0)
     grams = [np.frombuffer(g, dtype=np.int32) for _, g in rows]
-    seen = np.ones((2, 1 << BITS))
-    for g, label in zip(grams, y.astype(int)):
-        seen[label][g] += 1
-    ratio = np.log(seen[1] / (y.sum() + 2) / (seen[0] / (len(y) - y.sum() + 2))).astype(np.float32)
+    ratio = log_count_ratios(grams, y.astype(int))
+    grams = [g[ratio[g] != 0] for g in grams]
+    # The rarer class counts more, by the root of how much rarer it is.
+    importance = np.sqrt(len(y) / (2 * np.array([len(y) - y.sum(), y.sum()])))
     weights, squares, bias = np.zeros(1 << BITS, np.float32), np.full(1 << BITS, 1e-6, np.float32), 0.0
     rng = np.random.default_rng(seed)
     for _ in range(epochs):
         for i in rng.permutation(len(grams)):
             g, r = grams[i], ratio[grams[i]]
             error = 1 / (1 + np.exp(-np.clip(bias + weights[g] @ r, -30, 30))) - y[i]
+            error *= importance[int(y[i])]
             step = np.float32(error) * r
             squares[g] += step * step
-            weights[g] -= np.float32(0.02) * step / np.sqrt(squares[g])
-            bias -= 0.002 * error
+            weights[g] -= np.float32(0.1) * step / np.sqrt(squares[g])
+            bias -= 0.05 * error
     return ToxicityModel(weights * ratio, bias)
 
 
+def log_count_ratios(grams: list[np.ndarray], label: np.ndarray) -> np.ndarray:
+    """Log-ratio of each bucket's document frequencies in both classes, 0 where it may be chance."""
+    share = np.bincount(label, minlength=2) / len(label)
+    seen = np.repeat(SMOOTHING * share[:, None], 1 << BITS, axis=1)
+    for g, of in zip(grams, label):
+        seen[of][g] += 1
+    ratio = np.log(seen[1] / share[1]) - np.log(seen[0] / share[0])
+    error = np.sqrt(1 / seen[1] + 1 / seen[0])
+    return (np.sign(ratio) * np.maximum(0, np.abs(ratio) - CERTAINTY * error)).astype(np.float32)
+
+
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     """Score from 0 to 1 of a text column (higher: likelier toxic). Null counts as empty text."""
 

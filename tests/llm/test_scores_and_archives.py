@@ -19,6 +19,16 @@ def test_classifiers_tell_unseen_texts_apart(spark, fit, score):
     assert sum((r["s"] >= 0.5) == (r["label"] == 1) for r in found[:100]) >= 95
 
 
+def test_one_rare_word_decides_in_long_noise(spark):
+    rng = random.Random(2)
+    noise = lambda: "".join(rng.choices("abcdefghij ", k=rng.choice([60, 600, 6000])))  # made up for the test
+    rows = [(noise() + (" zzgrumpf " if i % 8 == 0 else " ") + noise(), int(i % 8 == 0)) for i in range(800)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows[:480], "text string, label int"))
+    unseen = spark.createDataFrame(rows[480:], "text string, label int")
+    found = unseen.select("label", (toxicity.toxicity_score(F.col("text"), model) >= 0.7).cast("int").alias("p")).collect()
+    assert sum(r["p"] for r in found if r["label"]) >= 38 and sum(r["p"] for r in found if not r["label"]) <= 3
+
+
 def test_licence_spans(spark):
     rows = [(1, "The MIT-License, and the mit license."), (2, None), (3, "mit the license"), (4, "GNU General  Public\nLicense")]
     found = {r["doc_id"]: r for r in licences.scan_licences(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
