@@ -44,11 +44,6 @@ def period_add(p: str | Column, months: int | Column) -> Column:
     return period_from_index(period_index(p) + m)
 
 
-def months_between_periods(start: str | Column, end: str | Column) -> Column:
-    """Signed number of months from ``start`` to ``end``."""
-    return (period_index(end) - period_index(start)).cast("int")
-
-
 def period_gap(a: str | Column, b: str | Column) -> Column:
     """Months strictly between two periods; symmetric; null if either is null."""
     a, b = col(a), col(b)

@@ -69,25 +69,6 @@ def replace_values(df: DataFrame, mapping: Mapping[str, Mapping]) -> DataFrame:
     return df.select(*exprs)
 
 
-def nullify_values(df: DataFrame, values: Mapping[str, Iterable], cast: Mapping[str, str] | None = None) -> DataFrame:
-    """Listed sentinel values become null; optional ``try_cast`` per column."""
-    cast = cast or {}
-    exprs = []
-    for c in df.columns:
-        e = F.col(c)
-        if c in values:
-            e = F.when(~e.isin(list(values[c])), e)
-        if c in cast:
-            e = e.try_cast(cast[c])
-        exprs.append(e.alias(c) if (c in values or c in cast) else e)
-    return df.select(*exprs)
-
-
-def fill_constant(df: DataFrame, cols: Sequence[str], value=0) -> DataFrame:
-    """Missing values of ``cols`` become ``value``."""
-    return df.select(*[F.coalesce(F.col(c), F.lit(value)).alias(c) if c in cols else F.col(c) for c in df.columns])
-
-
 def snapshot_deltas(
     df: DataFrame, stems: Sequence[str], base: int = 0, offsets: Sequence[int] = (6, 12, 24)
 ) -> DataFrame:
@@ -108,11 +89,6 @@ def row_null_count(cols: Sequence[str]) -> Column:
     return sum((F.col(c).isNull().cast("int") for c in cols), F.lit(0)).cast("int")
 
 
-def value_gap(a: str, b: str) -> Column:
-    """``a - b``; null if either is null."""
-    return F.col(a) - F.col(b)
-
-
 _INT_TYPES = [
     ("tinyint", -(2 ** 7), 2 ** 7 - 1),
     ("smallint", -(2 ** 15), 2 ** 15 - 1),
@@ -155,9 +131,3 @@ def downcast_plan(df: DataFrame) -> DataFrame:
         choice = F.when(n == 0, F.lit(f.dataType.simpleString())).when(bad == 0, F.lit("float")).otherwise(F.lit("double"))
         rows.append(F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("old_type"), choice.alias("new_type")))
     return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
-
-
-def apply_downcast(df: DataFrame, plan_rows: Sequence[tuple[str, str]]) -> DataFrame:
-    """Cast columns to the chosen types, given ``(column_name, new_type)`` pairs."""
-    types = dict(plan_rows)
-    return df.select(*[F.col(f"`{c}`").cast(types[c]).alias(c) if c in types else F.col(f"`{c}`") for c in df.columns])

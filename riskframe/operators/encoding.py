@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from ..functions.text import word_tokens
 from .ranking import running_totals, text_cell
 
-# A dictionary with at most this many entries is applied as map literals (no join).
-MAX_LITERAL_ENTRIES = 20000
-
 
 def _long_values(df: DataFrame, columns: Sequence[str], ids: Sequence[str] = (), as_text_null: str | None = None) -> DataFrame:
     """``(ids..., column_name, value)`` with values as text; null kept or named."""
@@ -71,40 +68,18 @@ def apply_level_codes(
     """Replace each value (as text, null as ``null_level``) by its level's code.
 
     A value absent from the dictionary takes the code of ``other``, or null if there is
-    none. A dictionary of at most :data:`MAX_LITERAL_ENTRIES` rows (counted first) is
-    applied as map literals inside the projection; a larger one is joined per column.
+    none. Each column is joined with its part of the dictionary. Pass a dictionary read from a
+    written table: Spark then knows its size and broadcasts it where it is small.
     """
     dictionary = dictionary.where(F.col("column_name").isin(list(columns))).select("column_name", "level", "code")
-    n = dictionary.count()
-    text = {c: F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(null_level)) for c in columns}
-    if n <= MAX_LITERAL_ENTRIES:
-        entries = {}
-        for r in dictionary.collect():
-            entries.setdefault(r["column_name"], []).append((r["level"], r["code"]))
-        new = []
-        for c in columns:
-            pairs = entries.get(c, [])
-            lookup = F.create_map(*[x for lv, code in pairs for x in (F.lit(lv), F.lit(code))]) if pairs else None
-            default = dict(pairs).get(other)
-            e = F.try_element_at(lookup, text[c]) if lookup is not None else F.lit(None)
-            e = F.coalesce(e, F.lit(default)) if default is not None else e
-            new.append(e.cast("int").alias(f"{c}{suffix}"))
-        base = df if keep_source else df.drop(*columns)
-        return base.select("*", *new)
+    defaults = {r["column_name"]: r["code"] for r in dictionary.where(F.col("level") == other).collect()}
     out = df
-    for c in columns:
-        d = dictionary.where(F.col("column_name") == c)
-        fallback = d.where(F.col("level") == other).select(F.max("code")).scalar()
-        d = d.select(F.col("level").alias("_lv"), F.col("code").alias("_code"))
-        out = out.withColumn("_lv", text[c]).join(d, "_lv", "left")
-        out = out.withColumn(f"{c}{suffix}", F.coalesce(F.col("_code"), fallback).cast("int")).drop("_lv", "_code")
-    return out if keep_source else out.drop(*columns)
-
-
-def apply_sorted_codes(df: DataFrame, dictionary: DataFrame, columns: Sequence[str], suffix: str = "_code") -> DataFrame:
-    """Apply a :func:`fit_sorted_codes` dictionary; unseen values and null give null."""
-    d = dictionary.withColumnRenamed("value", "level")
-    return apply_level_codes(df, d, columns, other="\u0000no-default", null_level="\u0000null", suffix=suffix)
+    for i, c in enumerate(columns):
+        part = dictionary.where(F.col("column_name") == c).select(F.col("level").alias(f"_level{i}"), F.col("code").alias(f"_code{i}"))
+        text = F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(null_level))
+        out = out.join(part, text == F.col(f"_level{i}"), "left")
+    codes = [F.coalesce(f"_code{i}", F.lit(defaults.get(c))).cast("int").alias(f"{c}{suffix}") for i, c in enumerate(columns)]
+    return out.select(*[F.col(f"`{c}`") for c in df.columns if keep_source or c not in columns], *codes)
 
 
 def fit_top_values(df: DataFrame, columns: Sequence[str], n: int = 6) -> DataFrame:

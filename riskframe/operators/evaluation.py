@@ -7,6 +7,8 @@ and no collection of scores.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,24 +100,35 @@ def auc_table(df: DataFrame, groups: Sequence[str], label: str, score: str) -> D
                       F.col("n_pos").cast("bigint").alias("n_pos"), F.col("n_neg").cast("bigint").alias("n_neg"))
 
 
-def approx_auc_table(df: DataFrame, groups: Sequence[str], label: str, score: str, mantissa_bits: int = 12) -> DataFrame:
+def approx_auc_table(df: DataFrame, groups: Sequence[str], label: str, score: str, depth: int = 10) -> DataFrame:
     """AUC from counts per score cell (pairs inside one cell count half).
 
-    The error is at most half the share of positive-negative pairs sharing a cell; with
-    ``2**mantissa_bits`` cells per power of two this is tiny for any score distribution
-    that is not concentrated on a handful of nearly equal values.
+    The cells lie between ``2**depth - 1`` approximate quantiles of the group's scores, and a
+    quantile's own value is a cell of its own, so ties stay exact. Every cell thus holds about
+    ``2**-depth`` of the rows, however closely the scores are spaced. The error is at most half
+    the larger class's greatest share in one cell.
     """
     s = F.col(score).cast("double")
-    pre = df.where(F.col(label).isNotNull() & s.isNotNull()).select(
-        *groups, s.alias("_s"), (F.col(label) == 1).cast("long").alias("_pos"), (F.col(label) == 0).cast("long").alias("_neg")
-    )
-    cells = cell_running_totals(pre, groups, ["_pos", "_neg"], numeric_cell("_s", mantissa_bits))
-    agg = cells.groupBy(*groups).agg(
+    rows = df.where(F.col(label).isin(0, 1) & s.isNotNull()).select(
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], s.alias("_s"), (F.col(label) == 1).cast("long").alias("_pos"))
+    keys = [f"_g{i}" for i in range(len(groups))]
+    n = 1 << depth
+    cuts = rows.groupBy(*keys).agg(F.percentile_approx("_s", [i / n for i in range(1, n)], 20 * n).alias("_cuts"))
+    cuts = cuts.select(*[F.col(k).alias(f"{k}_c") for k in keys], "_cuts")
+    same = [F.col(k).eqNullSafe(F.col(f"{k}_c")) for k in keys] or [F.lit(True)]
+    # Binary search: how many cuts lie below the score.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(depth))])
+    below = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get("_cuts", at + step - 1) < F.col("_s"), at + step).otherwise(at))
+    placed = rows.join(cuts, reduce(and_, same)).withColumn("_below", below)
+    # Values between two cuts come before the upper cut's own value.
+    cell = F.col("_below") * 2 + F.when(F.get("_cuts", F.col("_below")) == F.col("_s"), 1).otherwise(0)
+    cells = cell_running_totals(placed.withColumn("_neg", 1 - F.col("_pos")), keys, ["_pos", "_neg"], cell)
+    agg = cells.groupBy(*keys).agg(
         F.sum(F.col("_pos") * (F.col("_neg_before") + F.col("_neg") / 2.0)).alias("_wins"),
-        F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"),
+        F.sum("_pos").cast("bigint").alias("n_pos"), F.sum("_neg").cast("bigint").alias("n_neg"),
     )
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("_wins") / (F.col("n_pos") * F.col("n_neg")))
-    return agg.select(*groups, auc.alias("auc_approx"), F.col("n_pos").cast("bigint").alias("n_pos"), F.col("n_neg").cast("bigint").alias("n_neg"))
+    return agg.select(*[F.col(k).alias(g) for k, g in zip(keys, groups)], auc.alias("auc_approx"), "n_pos", "n_neg")
 
 
 def rmse(label: str | Column, prediction: str | Column) -> Column:

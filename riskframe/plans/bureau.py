@@ -10,6 +10,7 @@ from ..functions.periods import period_gap as period_gap_fn
 from ..functions.text import composite_key as composite_key_fn, zero_pad_id as zero_pad_fn
 from ..operators.dedupe import keep_extreme
 from ..operators.windows import group_fill as group_fill_op
+from ..session import new_work_dir
 from ..sources.tables import read_table
 
 ROW_ID = ["id_unico", "periodo", "fecha_carga"]
@@ -109,14 +110,15 @@ def latest_reports(bureau: DataFrame) -> DataFrame:
     )
 
 
-def bureau_latest_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Corrected monthly bureau panel: the latest loaded report per person and month."""
-    return latest_reports(_bureau(spark, data_dir))
+def bureau_latest_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Corrected monthly bureau panel: the latest loaded report per person and month.
 
-
-def write_latest_reports(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Write the merged panel; rerunning on the same input rewrites identical rows."""
-    bureau_latest_report(spark, data_dir).write.mode("overwrite").parquet(out_path)
+    The panel is written to ``out_path`` (by default a new folder in the shared work folder),
+    replacing an earlier one there; the same input gives the same rows.
+    """
+    out_path = out_path or new_work_dir(spark, "bureau-latest")
+    latest_reports(_bureau(spark, data_dir)).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
 
 
 def group_fill(spark: SparkSession, data_dir: str) -> DataFrame:

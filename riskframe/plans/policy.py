@@ -17,6 +17,7 @@ from ..operators.evaluation import repeated_holdout as repeated_holdout_op, temp
 from ..operators.history import claim_recency, claim_targets, history_summary, lag_columns
 from ..operators.joins import fallback_key_join, resolve_ids
 from ..operators.windows import rolling
+from ..session import new_work_dir
 from ..sources.tables import read_table
 
 VEHICLE_KEYS = ["cuc", "placa"]
@@ -267,7 +268,9 @@ def rare_level_dictionary(spark: SparkSession, data_dir: str, min_count: int = 1
 def apply_dictionary(spark: SparkSession, data_dir: str, min_count: int = 100) -> DataFrame:
     """Training-base rows with every categorical column replaced by its level code."""
     rows = encoded_base_rows(spark, data_dir)
-    dictionary = fit_rare_levels(rows, RARE_LEVEL_COLUMNS, min_count)
+    path = new_work_dir(spark, "dictionary")
+    fit_rare_levels(rows, RARE_LEVEL_COLUMNS, min_count).write.parquet(path)
+    dictionary = spark.read.parquet(path)
     coded = apply_level_codes(rows.select("unnamed_0", *RARE_LEVEL_COLUMNS), dictionary, RARE_LEVEL_COLUMNS)
     return coded.select("unnamed_0", *[f"{c}_code" for c in RARE_LEVEL_COLUMNS])
 

@@ -86,9 +86,3 @@ def run_available(writer, checkpoint: str) -> None:
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
-
-
-def latest_by(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Helper for compaction: the row with the largest ``order`` per key."""
-    rest = [c for c in df.columns if c not in keys]
-    return df.groupBy(*keys).agg(F.max_by(F.struct(*rest), order).alias("_r")).select(*keys, "_r.*")
