@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,7 +175,11 @@ class BytePairEncoder:
 
     def decode(self, ids: str) -> str:
         """The text of ids joined by commas; bytes that are no valid UTF-8 become U+FFFD."""
-        return b"".join([self.token_bytes[int(i)] for i in ids.split(",")] if ids else []).decode("utf-8", "replace")
+        return self.decode_ids(map(int, ids.split(","))) if ids else ""
+
+    def decode_ids(self, ids: Iterable[int]) -> str:
+        """The text of ids; bytes that are no valid UTF-8 become U+FFFD."""
+        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
 def load_definition(spark: SparkSession, path: str) -> str:
@@ -190,29 +194,30 @@ def load_definition(spark: SparkSession, path: str) -> str:
 _encoders: dict[str, BytePairEncoder] = {}
 
 
-def token_digests(documents: DataFrame, definition: str) -> DataFrame:
-    """``documents`` (``doc_id``, ``text``) -> token count and digests of ids and decoded text.
+def encode_texts(documents: DataFrame, definition: str) -> DataFrame:
+    """``documents`` (``doc_id``, ``text``) -> ``doc_id``, ``ids`` (array of token ids), ``decoded`` text.
 
     A null text counts as empty: no tokens. Rows are kept as they are, repeated ones too.
     """
     shared = documents.sparkSession.sparkContext.broadcast(definition)
     name = hashlib.sha256(definition.encode()).hexdigest()
 
-    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if name not in _encoders:  # stays in the worker for its next tasks
             _encoders[name] = BytePairEncoder(shared.value)
         encoder = _encoders[name]
-        for frame in frames:
-            rows = [
-                (n, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(encoder.decode(ids).encode()).hexdigest())
-                for part in batches(frame["text"], 4_000_000)
-                for n, ids in encoder.encode(part)
-            ]
-            out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-            out.insert(0, "doc_id", frame["doc_id"].to_numpy())
-            yield out
+        for table in tables:
+            done = 0
+            for part in batches(table.column(1).to_pylist(), 4_000_000):
+                found = encoder.encode(part)
+                ends = np.cumsum([0, *(n for n, _ in found)], dtype=np.int32)
+                ids = np.fromstring(",".join([ids for n, ids in found if n]), dtype=np.int32, sep=",")
+                decoded = pa.array([encoder.decode_ids(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
+                columns = [table.column(0).slice(done, len(part)), pa.ListArray.from_arrays(ends, ids), decoded]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"])
+                done += len(part)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
-        encode, f"doc_id {kind}, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
+        encode, f"doc_id {kind}, ids array<int>, decoded string"
     )

@@ -52,7 +52,12 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     ``tokenizer_dir`` defaults to the folder that the environment variable TOKENIZER_DIR names.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return bpe.token_digests(read_table(spark, data_dir, "documents"), bpe.load_definition(spark, path))
+    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents"), bpe.load_definition(spark, path))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
 
 
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:

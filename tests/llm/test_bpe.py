@@ -1,9 +1,12 @@
 """Encoding and decoding against the tokenizers library."""
+import hashlib
 import os
 import random
 
 import pytest
 
+import corpus_pipeline
+from riskframe.llm import queries
 from riskframe.llm.bpe import BytePairEncoder
 
 tokenizers = pytest.importorskip("tokenizers")
@@ -20,3 +23,18 @@ def test_equals_the_library_on_odd_texts():
         expected = library.encode(text, add_special_tokens=False).ids
         assert (number, ids) == (len(expected), ",".join(map(str, expected)))
         assert encoder.decode(ids) == library.decode(expected, skip_special_tokens=False) == text
+
+
+def test_documents_keep_their_token_ids(spark, scratch):
+    library = tokenizers.Tokenizer.from_file(PATH)
+    texts = {1: "The river, the 漢 stone.", 2: None, 3: "", 4: "x<|endoftext|>y " * 50}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    encoded = corpus_pipeline.STAGES[-1][1](spark, docs, scratch)
+    assert dict(encoded.dtypes)["ids"] == "array<int>"
+    expected = {i: library.encode(t or "", add_special_tokens=False).ids for i, t in texts.items()}
+    assert {r["doc_id"]: (r["ids"], r["decoded"]) for r in encoded.collect()} == {i: (expected[i], t or "") for i, t in texts.items()}
+
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert set(map(tuple, queries.token_digests(spark, scratch).collect())) == {
+        (i, len(expected[i]), sha(",".join(map(str, expected[i]))), sha(t or "")) for i, t in texts.items()}
