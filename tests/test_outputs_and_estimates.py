@@ -51,14 +51,14 @@ def test_large_dictionary_gives_codes_and_defaults(spark):
 def test_landed_lines_quarantine_and_summary_are_written(spark, scratch):
     os.makedirs(f"{scratch}/in")
     long = "x" * 200_000
-    for name, text in {"a.csv": f',k,v\n0,1,"two\nlines"\n1,2,{long}\n', "b.csv": "k,K\n", "c.csv.gz": "not gzip"}.items():
+    for name, text in {"a.csv": f',k,v\n0,1,"two\nlines"\n1,2,{long}\n', "b.csv": "k,K\n3,4\n", "c.csv.gz": "not gzip"}.items():
         with open(f"{scratch}/in/{name}", "w") as f:
             f.write(text)
     os.makedirs(f"{scratch}/data")
     landing.landed.read_landing_folder(spark, f"{scratch}/in").write.parquet(f"{scratch}/data/landed_files.parquet")
     lines = landing.ingest_landed_extracts(spark, f"{scratch}/data", f"{scratch}/out")
-    assert {r["v"] for r in lines.collect()} == {"two\nlines", long}
+    assert {(r["k"], r["k_1"], r["v"]) for r in lines.collect()} == {("1", None, "two\nlines"), ("2", None, long), ("3", "4", None)}
     held = spark.read.parquet(f"{scratch}/out/quarantine").collect()
-    assert {(r["path"][-5:], r["status"]) for r in held} == {("b.csv", "bad_header"), ("sv.gz", "unreadable")}
-    assert landing.summarise_folder(spark, f"{scratch}/in").count() == 3
+    assert {(r["path"][-5:], r["status"]) for r in held} == {("sv.gz", "unreadable")}
+    assert landing.summarise_folder(spark, f"{scratch}/in").count() == 4
     assert len(open(f"{scratch}/in_summary.csv", encoding="latin-1").readlines()) >= 4

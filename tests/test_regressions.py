@@ -20,6 +20,13 @@ def test_saved_index_and_long_fields_are_read(spark):
     assert [len(r[2]) for r in row["rows"]] == [3, 200_000]
 
 
+def test_blank_and_repeated_names_keep_their_rows(spark):
+    content = b"\n,unnamed_0,K,k,k_1,\n0,7,a,b,c,d\n"
+    files = spark.createDataFrame([("lote/a.csv", datetime.datetime(2020, 1, 1), bytearray(content))], "path string, modified timestamp, content binary")
+    line = landed.landed_lines(landed.split_files(files)).first().asDict()
+    assert line == {"source_path": "lote/a.csv", "unnamed_0_1": "0", "unnamed_0": "7", "k": "a", "k_2": "b", "k_1": "c", "unnamed_5": "d"}
+
+
 def test_codes_with_a_type_suffix_are_text(spark):
     lines = spark.createDataFrame([("12F", "1.5", "7"), ("1d", "-2e3", "8")], "a string, b string, c string")
     assert landed.infer_types(lines) == {"a": "string", "b": "double", "c": "bigint"}
