@@ -3,9 +3,11 @@
 Templates (short licence phrases and longer standard sentences) and documents are cut into
 rolling runs of ``k`` words, whose hashes are joined. Every match votes for the diagonal
 "document position minus template position". Neighbouring diagonals of one template are
-merged, which bridges an inserted or missing word, and each resulting span is verified against
-the template's words. Everything is DataFrame expressions; the templates are a fixed small
-table, so they are broadcast, and only matches are shuffled.
+merged, which bridges an inserted or missing word. Each resulting span is then verified: only
+document words that stand in the template's order count. Where notices overlap, the one that
+explains most words stays, so an inserted "nc" is not taken for the notice without it. Everything
+is DataFrame expressions; the templates are a fixed small table, so they are broadcast, and only
+matches are shuffled.
 """
 from __future__ import annotations
 
@@ -55,6 +57,50 @@ def template_table(spark: SparkSession, phrases: list[tuple[str, str]], notices:
     )
 
 
+def in_order(votes: Column, runs: Column, k: int) -> Column:
+    """The longest chain of matching runs that go forward in both document and template.
+
+    ``votes`` are structs of ``diagonal`` and ``matched`` (bit i: the template's run i), ``runs``
+    is the template's number of runs. Returns a struct: ``n`` runs, document ``words`` that they
+    explain, and the places ``first`` and ``last`` of the outer runs.
+    """
+    places = F.sequence(F.lit(0), runs - 1)
+    of_vote = lambda v: F.transform(
+        F.filter(places, lambda t: F.call_function("getbit", v["matched"], t) == 1),
+        lambda t: F.struct((v["diagonal"] + t).alias("at"), (-t).alias("back")),
+    )
+    # By place; of several runs at one place the last comes first, so that they do not chain.
+    matches = F.array_sort(F.flatten(F.transform(votes, of_vote)))
+    chain = lambda n, words, first, last: F.struct(
+        n.cast("int").alias("n"), words.cast("int").alias("words"), first.cast("int").alias("first"), last.cast("int").alias("last")
+    )
+    none = chain(F.lit(0), F.lit(0), F.lit(-1), F.lit(-1))
+
+    def extend(best: Column, match: Column) -> Column:
+        """``best`` holds the best chain that ends with each run of the template."""
+        before = F.coalesce(F.array_max(F.slice(best, 1, -match["back"])), none)
+        fresh = before["n"] == 0
+        longer = chain(
+            before["n"] + 1, before["words"] + F.when(fresh, k).otherwise(F.least(F.lit(k), match["at"] - before["last"])),
+            F.when(fresh, match["at"]).otherwise(before["first"]), match["at"],
+        )
+        return F.transform(best, lambda b, t: F.when(t == -match["back"], F.greatest(b, longer)).otherwise(b))
+
+    return F.array_max(F.aggregate(matches, F.transform(places, lambda _: none), extend))
+
+
+def without_weaker(spans: Column, k: int) -> Column:
+    """Drop notices that overlap one which explains more words. Phrases all stay."""
+    notices = F.reverse(F.array_sort(F.transform(F.filter(spans, lambda s: ~s["exact"]), lambda s: F.struct(s["words"].alias("words"), s.alias("span")))))
+
+    def add(kept: Column, one: Column) -> Column:
+        s = one["span"]
+        stronger = lambda o: (o["words"] > s["words"]) & (o["first"] < s["last"] + k) & (s["first"] < o["last"] + k)
+        return F.when(F.exists(kept, stronger), kept).otherwise(F.concat(kept, F.array(s)))
+
+    return F.concat(F.filter(spans, lambda s: s["exact"]), F.aggregate(notices, F.slice(spans, 1, 0), add))
+
+
 def scan_licences(
     documents: DataFrame,
     phrases: list[tuple[str, str]] = PHRASES,
@@ -67,7 +113,8 @@ def scan_licences(
 
     Columns: ``doc_id``, ``n_words``, ``spans`` (array of ``start``, ``template``, ``label``,
     ``exact``, ``coverage``). Templates have at least ``k`` words. A notice counts when at least
-    ``share`` of its words stand, in order, on diagonals at most ``drift`` apart. Null and empty
+    ``share`` of its runs stand, in order, on diagonals at most ``drift`` apart, and no overlapping
+    notice explains more words. Null and empty
     texts have no words and no spans. Documents are told apart by ``doc_id`` and text: repeated
     rows give repeated results.
     """
@@ -91,13 +138,19 @@ def scan_licences(
         votes.withColumn("fresh", F.when(F.col("exact") | gap.isNull() | (gap > drift), 1).otherwise(0))
         .withColumn("run", F.sum("fresh").over(order))
         .groupBy("doc_id", "text_code", "template", "label", "exact", "t_size", "run")
-        .agg(F.min("diagonal").alias("start"), F.bit_or("matched").alias("matched"))
-        .withColumn("coverage", F.bit_count("matched") / (F.col("t_size") - k + 1))
-        .where(F.col("coverage") >= F.when(F.col("exact"), 1.0).otherwise(share))
+        .agg(F.min("diagonal").alias("start"), F.bit_or("matched").alias("matched"), F.collect_list(F.struct("diagonal", "matched")).alias("votes"))
+    )
+    size, least = F.col("t_size") - k + 1, F.when(F.col("exact"), 1.0).otherwise(share)
+    verified = (
+        merged.where(F.bit_count("matched") / size >= least)
+        .withColumn("chain", in_order(F.col("votes"), size, k))
+        .withColumn("coverage", F.col("chain.n") / size).where(F.col("coverage") >= least)
     )
-    spans = merged.groupBy("doc_id", "text_code").agg(
-        F.sort_array(F.collect_list(F.struct("start", "template", "label", "exact", "coverage"))).alias("spans")
+    found = verified.groupBy("doc_id", "text_code").agg(
+        F.collect_list(F.struct("start", "template", "label", "exact", "coverage", "chain.words", "chain.first", "chain.last")).alias("spans")
     )
+    fields = lambda s: F.struct(*[s[c].alias(c) for c in ("start", "template", "label", "exact", "coverage")])
+    spans = found.select("doc_id", "text_code", F.sort_array(F.transform(without_weaker(F.col("spans"), k), fields)).alias("spans"))
     counts = documents.select("doc_id", F.xxhash64("text").alias("text_code"), F.size(words_of(F.col("text"))).cast("bigint").alias("n_words"))
     same = counts["doc_id"].eqNullSafe(spans["doc_id"]) & (counts["text_code"] == spans["text_code"])
     return counts.join(spans, same, "left").select(

@@ -37,6 +37,18 @@ def test_licence_spans(spark):
     assert [s["label"] for s in found[4]["spans"] if s["exact"]] == ["gpl"]
 
 
+def test_similar_notices_are_told_apart(spark):
+    rows = [
+        (1, "This page is licensed under CC BY-NC 4.0."), (2, "licensed under cc by-sa 4.0"), (3, "Licensed under CC BY 4.0"),
+        (4, "licensed under cc by 4.0, images licensed under cc by-nc 4.0"), (5, "licensed under cc by-nc-sa 4.0"),
+        (6, "all rights reserved licensed under the apache license version 2.0"),
+    ]
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {r["doc_id"]: [s["label"] for s in r["spans"] if not s["exact"]] for r in found} == {
+        1: ["cc-by-nc"], 2: ["cc-by-sa"], 3: ["cc-by"], 4: ["cc-by", "cc-by-nc"], 5: ["cc-by-nc", "cc-by-sa"],
+        6: ["all-rights-reserved", "apache"]}
+
+
 def test_mix_reaches_capped_targets(spark):
     rows = [(i, "a" if i < 100 else None if i < 2000 else "b", 10) for i in range(4000)]
     weights = spark.createDataFrame([("a", 5), ("b", 2), (None, 1)], "source string, weight int")
