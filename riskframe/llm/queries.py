@@ -82,11 +82,23 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact.exact_groups(read_table(spark, data_dir, "documents"))
 
 
+def page_records(records: DataFrame) -> DataFrame:
+    """Page number, payload length and digest, type and page referred to of archived pages."""
+    page = lambda name: F.regexp_extract(name, r"^<urn:page:(.*)>$", 1).try_cast("bigint")
+    stated = F.regexp_extract("http_head", r"(?im)^content-length: *(\d+)", 1).try_cast("bigint")
+    return records.select(
+        page(F.col("record_id")).alias("page_id"),
+        F.coalesce(F.length("payload").cast("bigint"), stated).alias("payload_bytes"),
+        F.regexp_replace(F.col("fields")["warc-payload-digest"], "^sha1:", "").alias("payload_digest"),
+        "record_type", page(F.col("fields")["warc-refers-to"]).alias("refers_to"),
+    )
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as web archives below the shared work folder and read them back."""
     path = new_work_dir(spark, "archives")
     warc.write_archives(warc.with_revisits(read_table(spark, data_dir, "pages")), path)
-    return warc.read_archives(spark, path)
+    return page_records(warc.read_archives(spark, path))
 
 
 def word_count(text: Column) -> Column:

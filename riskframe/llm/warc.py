@@ -129,42 +129,78 @@ def frames_of(archive: bytes) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
-def parse_record(record: bytes) -> tuple[str | None, int, str, str, str | None]:
-    """``(page_id, payload_bytes, payload_digest, record_type, refers_to)`` of a valid record.
+def check_digest(payload: bytes, labelled: str) -> None:
+    """Raise ValueError if a digest such as ``sha1:...``, in base32 or hex, is not the payload's.
 
-    Raises ValueError if the version, a mandatory field, a length or the digest is wrong.
+    Digests of an algorithm not known here are passed over.
+    """
+    name, _, value = labelled.partition(":")
+    if (name := name.strip().lower().replace("-", "")) in {"md5", "sha1", "sha256", "sha512"}:
+        raw = hashlib.new(name, payload).digest()
+        if value.strip().upper().rstrip("=") not in {base64.b32encode(raw).decode().rstrip("="), raw.hex().upper()}:
+            raise ValueError("the payload differs from its digest")
+
+
+def parse_record(record: bytes) -> dict[str, object]:
+    """The columns of :func:`read_archives` for a valid record of any type.
+
+    Raises ValueError if the version, a mandatory field, the block's length or the payload's
+    digest is wrong. HTTP lengths are not compared: servers state wrong ones, and archives keep
+    shortened or decoded pages.
     """
     head, blank, rest = record.partition(b"\r\n\r\n")
-    lines = head.decode().split(_LINE)
-    fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}
+    lines = re.sub(r"\r\n[ \t]+", " ", head.decode()).split(_LINE)
     if not blank or not re.fullmatch(r"WARC/1\.[01]", lines[0]):
         raise ValueError("not a WARC record")
+    fields: dict[str, str] = {}
+    for key, _, value in (line.partition(":") for line in lines[1:]):
+        key, value = key.strip().lower(), value.strip()
+        fields[key] = f"{fields[key]}, {value}" if key in fields else value
     if missing := {"warc-type", "warc-record-id", "warc-date", "content-length"} - fields.keys():
         raise ValueError(f"missing fields: {sorted(missing)}")
     size = int(fields["content-length"])
     if len(rest) != size + 4 or rest[size:] != b"\r\n\r\n":
         raise ValueError(f"the block is not {size} bytes long")
-    http, _, payload = rest[:size].partition(b"\r\n\r\n")
-    length = int(re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)[1])
-    digest, kind = fields["warc-payload-digest"].removeprefix("sha1:"), fields["warc-type"]
-    if kind == "response" and (len(payload), payload_digest(payload)) != (length, digest):
-        raise ValueError("the payload differs from its length or digest")
-    name = lambda key: re.fullmatch(r"<urn:page:(.*)>", fields[key])[1] or None if key in fields else None
-    return name("warc-record-id"), length, digest, kind, name("warc-refers-to")
-
-
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record of all archives in a folder. A damaged archive raises an error."""
+    kind, http, payload = fields["warc-type"].lower(), None, rest[:size]
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, *after = re.split(rb"\r?\n\r?\n", payload, maxsplit=1)
+        http, payload = http.decode("latin-1"), after[0] if after else b""
+    # A digest may be that of the page before it was sent in chunks, or of all segments together.
+    whole = "warc-segment-number" not in fields and not re.search(r"(?im)^transfer-encoding:.*chunked", http or "")
+    if kind in {"response", "resource"} and whole and "warc-payload-digest" in fields:
+        check_digest(payload, fields["warc-payload-digest"])
+    return {
+        "record_id": fields["warc-record-id"], "record_type": kind, "url": fields.get("warc-target-uri"), "date": fields["warc-date"],
+        "fields": fields, "http_head": http, "payload": None if kind == "revisit" else payload,
+    }
+
+
+def read_archives(spark: SparkSession, path: str, batch_bytes: int = 16 << 20) -> DataFrame:
+    """One row per record of all archives in a folder. A damaged archive raises an error.
+
+    Columns: ``record_id``, ``record_type``, ``url``, ``date``, ``fields`` (all WARC fields by
+    lower-case name; values of a repeated one are joined by commas), ``http_head`` (status line and
+    HTTP headers, null if the record has none) and ``payload``, as it was sent. A revisit has a
+    null payload; that of the record it refers to is the same.
+    """
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
         for frame in frames:
             for archive in frame["content"]:
-                yield pd.DataFrame([parse_record(r) for r in frames_of(archive)], columns=columns)
+                rows, size = [], 0
+                for record in frames_of(archive):
+                    rows.append(parse_record(record))
+                    size += len(record)
+                    if size >= batch_bytes:
+                        yield pd.DataFrame(rows)
+                        rows, size = [], 0
+                if rows:
+                    yield pd.DataFrame(rows)
 
     files = spark.read.format("binaryFile").load(path).select("content")
-    records = files.mapInPandas(read, "page_id string, payload_bytes bigint, payload_digest string, record_type string, refers_to string")
-    return records.withColumns({c: F.col(c).cast("bigint") for c in ("page_id", "refers_to")})
+    return files.mapInPandas(
+        read, "record_id string, record_type string, url string, date string, fields map<string,string>, http_head string, payload binary"
+    )
 
 
 def with_revisits(pages: DataFrame, least_bytes: int = 0, spread: int = 32) -> DataFrame:

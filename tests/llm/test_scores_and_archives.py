@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.llm import licences, mixing, quality, toxicity, warc
+from riskframe.llm import licences, mixing, quality, queries, toxicity, warc
 
 
 @pytest.mark.parametrize("fit, score", [(toxicity.fit_toxicity, toxicity.toxicity_score), (quality.fit_quality, quality.quality_score)])
@@ -62,7 +62,10 @@ def test_archives_round_trip(spark, scratch):
     rows = [(1, "u", "x" * 500), (2, "u v", "x" * 500), (3, None, None), (4, "w", "é\r\n\r\n")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
     warc.write_archives(warc.with_revisits(pages), f"{scratch}/archives")
-    found = {r["page_id"]: r for r in warc.read_archives(spark, f"{scratch}/archives").collect()}
+    records = warc.read_archives(spark, f"{scratch}/archives")
+    assert {(r["url"], r["date"], None if r["payload"] is None else bytes(r["payload"]).decode()) for r in records.collect()} == {
+        (u, "2020-01-01T00:00:00Z", p) for u, p in [("u", "x" * 500), ("u%20v", None), ("", ""), ("w", "é\r\n\r\n")]}
+    found = {r["page_id"]: r for r in queries.page_records(records).collect()}
     assert {i: (r["payload_bytes"], r["record_type"], r["refers_to"]) for i, r in found.items()} == {
         1: (500, "response", None), 2: (500, "revisit", 1), 3: (0, "response", None), 4: (6, "response", None)}
     assert found[4]["payload_digest"] == warc.payload_digest("é\r\n\r\n".encode())
@@ -70,7 +73,29 @@ def test_archives_round_trip(spark, scratch):
 
 def test_a_damaged_record_is_refused():
     record = warc.make_record(1, "u", b"abc", None, False, "2020-01-01T00:00:00Z")
-    assert warc.parse_record(record)[1] == 3
+    assert warc.parse_record(record)["payload"] == b"abc"
     for bad in (record[:-1], record.replace(b"abc", b"abd"), record.replace(b"WARC/1.1", b"WARC/9")):
         with pytest.raises(ValueError):
             warc.parse_record(bad)
+
+
+def test_records_of_other_writers_are_read(spark, scratch):
+    def record(kind, content_type, block, *more):  # made up for the test
+        lines = ["WARC/1.0", f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:0a-1>", "WARC-Date: 2021-05-01T10:00:00Z", *more]
+        return "\r\n".join([*lines, f"Content-Type: {content_type}", f"Content-Length: {len(block)}", "", block, "", ""]).encode()
+
+    http = "application/http; msgtype=response"
+    records = [
+        record("warcinfo", "application/warc-fields", "software: x\r\n"),
+        record("request", "application/http; msgtype=request", "GET / HTTP/1.1\r\nHost: a\r\n\r\n", "WARC-Target-URI: http://a/"),
+        record("response", http, "HTTP/1.1 200 OK\r\nServer: b\r\n\r\n<p>", "WARC-Target-URI: http://a/"),
+        record("metadata", "text/plain", "", "WARC-Concurrent-To: <a>", "WARC-Concurrent-To: <b>"),
+    ]
+    with open(f"{scratch}/a.warc.zst", "wb") as f:
+        f.writelines(map(warc.zstandard.ZstdCompressor().compress, records))
+    found = {r["record_type"]: r for r in warc.read_archives(spark, scratch).collect()}
+    assert {k: (r["url"], r["http_head"], bytes(r["payload"])) for k, r in found.items()} == {
+        "warcinfo": (None, None, b"software: x\r\n"), "request": ("http://a/", "GET / HTTP/1.1\r\nHost: a", b""),
+        "response": ("http://a/", "HTTP/1.1 200 OK\r\nServer: b", b"<p>"), "metadata": (None, None, b"")}
+    assert found["metadata"]["fields"]["warc-concurrent-to"] == "<a>, <b>"
+    assert {r["record_id"] for r in found.values()} == {"<urn:uuid:0a-1>"}
