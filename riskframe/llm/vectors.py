@@ -47,6 +47,20 @@ def _connect(linked: np.ndarray, root: np.ndarray, rows: np.ndarray, columns: np
         out += zip(a[kept].tolist(), b[kept].tolist())
 
 
+def _distinct(units: np.ndarray, apart: float = 1e-3) -> np.ndarray:
+    """The unit vectors, in order, without those closer than ``apart`` to one kept before.
+
+    Between nearly equal pivots, rounding would decide which cells a vector visits.
+    """
+    kept = np.empty_like(units)
+    n = 0
+    for v in units:
+        if not n or (kept[:n] @ v).max() <= 1 - apart**2 / 2:
+            kept[n] = v
+            n += 1
+    return kept[:n]
+
+
 def near_vectors(vectors: DataFrame, cosine: float = 0.9, pivots: int | None = None) -> DataFrame:
     """``vectors`` (``vec_id``, ``embedding``) -> ``vec_id``, ``n_links``, ``component_id``, ``kept``.
 
@@ -68,7 +82,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, pivots: int | None = N
     chosen = [r[0] for r in groups.orderBy(F.xxhash64("embedding"), "id").limit(number).select("embedding").collect()]
     centres = {}
     for size in {len(v) for v in chosen}:
-        centres[size] = _units(pd.Series([v for v in chosen if len(v) == size]))
+        centres[size] = _distinct(_units(pd.Series([v for v in chosen if len(v) == size])))
 
     def cells(frame: pd.DataFrame) -> Iterator[tuple[int, int, np.ndarray, bool]]:
         """Dimensions, cell, row positions and whether the cell is these rows' own."""

@@ -101,6 +101,19 @@ def test_near_vectors(spark):
     assert set(map(tuple, vectors.near_vectors(frame, pivots=6).collect())) == expected
 
 
+def test_scaled_copies_link_across_pivots(spark):
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(30, 12))
+    x = np.concatenate([base * scale for scale in (1, 3, 7, 1.1)])
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    near = unit @ unit.T >= 0.9
+    np.fill_diagonal(near, False)
+    frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = {r["vec_id"]: r["n_links"] for r in vectors.near_vectors(frame, pivots=len(x)).collect()}
+    assert found == dict(enumerate(near.sum(axis=1).tolist()))
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 150)] + [(7, 7)]
     found = dict(map(tuple, components(spark.createDataFrame(links, "a bigint, b bigint")).collect()))
