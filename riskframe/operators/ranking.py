@@ -84,3 +84,22 @@ def cell_running_totals(df: DataFrame, groups: Sequence[str], weights: Sequence[
     return cell_totals.select(
         *groups, "_cell", *weights, *[(F.sum(w).over(wc) - F.col(w)).alias(f"{w}_before") for w in weights]
     )
+
+
+def equal_groups(df: DataFrame, order_col: str, tie_col: str, n: int) -> DataFrame:
+    """Append ``group`` = 1..n: rows in the order of ``order_col``, then ``tie_col``, cut into ``n`` parts.
+
+    Sizes differ by one at most, larger groups first; fewer than ``n`` rows give one group each.
+    ``order_col`` must not be null and ``tie_col`` must be a unique number. Places come from running
+    totals over distinct values, so that no task sorts all rows, nor all rows with one value.
+    """
+    one = df.withColumn("_one", F.lit(1))
+    values = one.groupBy(order_col).agg(F.sum("_one").alias("_n"))
+    before = running_totals(values, [], order_col, ["_n"], numeric_cell(order_col)).select(order_col, "_n_before")
+    place = F.col("_n_before") + F.col("_one_before")
+    size = df.select(F.count(F.lit(1))).scalar()
+    small, larger = F.floor(size / n), size % n  # larger groups hold one row more
+    edge = larger * (small + 1)
+    group = F.when(place < edge, F.floor(place / (small + 1))).otherwise(larger + F.floor((place - edge) / F.greatest(small, F.lit(1))))
+    ranked = running_totals(one, [order_col], tie_col, ["_one"], numeric_cell(tie_col)).join(before, order_col)
+    return ranked.select(*df.columns, (group + 1).cast("int").alias("group"))
