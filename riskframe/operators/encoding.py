@@ -68,16 +68,16 @@ def apply_level_codes(
     """Replace each value (as text, null as ``null_level``) by its level's code.
 
     A value absent from the dictionary takes the code of ``other``, or null if there is
-    none. Each column is joined with its part of the dictionary. Pass a dictionary read from a
-    written table: Spark then knows its size and broadcasts it where it is small.
+    none. Each column is joined with the whole dictionary under a key that names the column, so
+    Spark moves the dictionary once for all of them. Pass a dictionary read from a written table:
+    Spark then knows its size and broadcasts it where it is small.
     """
-    dictionary = dictionary.where(F.col("column_name").isin(list(columns))).select("column_name", "level", "code")
     defaults = {r["column_name"]: r["code"] for r in dictionary.where(F.col("level") == other).collect()}
     out = df
     for i, c in enumerate(columns):
-        part = dictionary.where(F.col("column_name") == c).select(F.col("level").alias(f"_level{i}"), F.col("code").alias(f"_code{i}"))
-        text = F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(null_level))
-        out = out.join(part, text == F.col(f"_level{i}"), "left")
+        levels = dictionary.select(F.concat_ws("=", "column_name", "level").alias(f"_level{i}"), F.col("code").alias(f"_code{i}"))
+        key = F.concat(F.lit(f"{c}="), F.coalesce(F.col(f"`{c}`").cast("string"), F.lit(null_level)))
+        out = out.join(levels, key == F.col(f"_level{i}"), "left")
     codes = [F.coalesce(f"_code{i}", F.lit(defaults.get(c))).cast("int").alias(f"{c}{suffix}") for i, c in enumerate(columns)]
     return out.select(*[F.col(f"`{c}`") for c in df.columns if keep_source or c not in columns], *codes)
 
