@@ -6,7 +6,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm import bpe, exact, grams, licences, mixing, passages, quality, shingles, toxicity, vectors, warc
+from riskframe.llm import bpe, exact, grams, licences, mixing, passages, pieces, quality, shingles, toxicity, vectors, warc
 from riskframe.session import new_work_dir
 from riskframe.sources.tables import read_table
 
@@ -60,6 +60,20 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number of SentencePiece ids of every document, digests of the ids and of the decoded text.
+
+    ``tokenizer_dir`` defaults to the folder that the environment variable TOKENIZER_DIR names.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = pieces.encode_pieces(read_table(spark, data_dir, "documents"), pieces.load_model(spark, path))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices in every document, with their places and labels."""
     found = licences.scan_licences(read_table(spark, data_dir, "documents"))
