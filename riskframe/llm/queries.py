@@ -6,7 +6,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm import bpe, exact, grams, licences, mixing, passages, pieces, quality, shingles, toxicity, vectors, warc
+from riskframe.llm import bpe, exact, grams, licences, manifest, mixing, passages, pieces, quality, shingles, toxicity, vectors, warc
 from riskframe.session import new_work_dir
 from riskframe.sources.tables import read_table
 
@@ -74,6 +74,23 @@ def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proof of every document, checked against the root; a fifth are checked with a changed text.
+
+    The change, lower-casing A-Z, shows that a proof holds only for the text it was made for.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    rows = documents.select(
+        "doc_id", "source", manifest.leaf_digest(*others, F.col("text")).alias("leaf"),
+        F.when(changed, manifest.leaf_digest(*others, F.translate("text", letters, letters.lower()))).alias("claimed"))
+    return manifest.prove_rows(rows).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join("proof", "").cast("binary"), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
 def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and notices in every document, with their places and labels."""
     found = licences.scan_licences(read_table(spark, data_dir, "documents"))
