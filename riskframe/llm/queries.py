@@ -6,7 +6,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm import bpe, exact, grams, licences, manifest, mixing, passages, pieces, quality, shingles, toxicity, vectors, warc
+from riskframe.llm import bpe, clusters, exact, grams, licences, manifest, mixing, passages, pieces, quality, shingles, toxicity, vectors, warc
 from riskframe.session import new_work_dir
 from riskframe.sources.tables import read_table
 
@@ -164,6 +164,16 @@ def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.near_vectors(read_table(spark, data_dir, "embeddings"), cosine=0.9)
 
 
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding, its distance to the centroid, and how tight the clusters are."""
+    found, centroids = clusters.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    digests = spark.createDataFrame([(i, clusters.centroid_digest(c)) for i, c in enumerate(centroids)], "cluster int, centroid_sha256 string")
+    tightness = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))  # one row per cluster
+    inertia = tightness.select(F.sum("cluster_inertia")).scalar()
+    return found.join(F.broadcast(tightness.join(digests, "cluster")), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", inertia.alias("inertia"), "centroid_sha256")
+
+
 def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near-duplicate texts that every document belongs to."""
     return shingles.similar_texts(read_table(spark, data_dir, "documents"), k=5, percent=75)
