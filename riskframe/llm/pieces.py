@@ -13,16 +13,24 @@ import hashlib
 import heapq
 import re
 import struct
+from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.grams import batches
 
 SPACE = "▁"  # stands for a space in pieces
+NEVER = float("inf")
+LONG_WORD = 100
+# Ways to cut a text into words, finest first: spaces and then letters or other characters; spaces
+# and then anything else; not at all.
+WORD_PATTERNS = [regex.compile(p) for p in (
+    rf"{SPACE}*[\p{{L}}\p{{M}}]+|{SPACE}*[^{SPACE}\p{{L}}\p{{M}}]+|{SPACE}+", rf"{SPACE}*[^{SPACE}]+|{SPACE}+", r"(?s).+")]
 UNKNOWN_SURFACE = " ⁇ "
 # Kinds of pieces in model files.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
@@ -87,7 +95,7 @@ def character_map(compiled: bytes) -> dict[str, str]:
 class PieceEncoder:
     """Encoder and decoder for a SentencePiece model file of the BPE kind."""
 
-    def __init__(self, model: bytes, cache_size: int = 400_000):
+    def __init__(self, model: bytes, cache_size: int = 300_000):
         pieces, rules = [], {}
         for field, value in _message(model):
             if field == 1:
@@ -117,11 +125,11 @@ class PieceEncoder:
         self.map_reach = max(map(len, self.map), default=0)
         firsts = "".join(sorted({re.escape(k[0]) for k in self.map}))
         self.map_starts = re.compile(f"[{firsts}]") if firsts else None
-        # Without pieces that go on after a space, words can be merged apart from each other.
-        joined = any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.words = re.compile("(?s).+" if joined else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        # Words can be merged apart from each other if no piece reaches from one into the next.
+        self.words = next(p for p in WORD_PATTERNS if all(p.fullmatch(piece) for piece in self.ids))
         self.cache_size = cache_size
-        self.known: dict[str, tuple[bytes, bytes]] = {}  # word -> ids, and characters covered by each
+        self.known: dict[str, bytes] = {}  # word -> its pieces, as ``learn`` packs them
+        self.older: dict[str, bytes] = {}
 
     def normalise(self, text: str) -> tuple[str, np.ndarray]:
         """Normalised text, and for each of its characters, and its end, the source byte it came from."""
@@ -170,6 +178,22 @@ class PieceEncoder:
 
     def merge(self, word: str) -> list[str]:
         """Join neighbours into the piece of best score, leftmost first, until none is left."""
+        if len(word) > LONG_WORD:
+            return self._merge_long(word)
+        parts, cost = list(word), self.merged.get
+        costs = [cost(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while costs and (best := min(costs)) < NEVER:
+            at = costs.index(best)
+            parts[at] += parts.pop(at + 1)
+            del costs[at]
+            if at:
+                costs[at - 1] = cost(parts[at - 1] + parts[at], NEVER)
+            if at < len(costs):
+                costs[at] = cost(parts[at] + parts[at + 1], NEVER)
+        return parts
+
+    def _merge_long(self, word: str) -> list[str]:
+        """The same with a queue, which takes longer for short words but hardly slows down for long ones."""
         size, merged, longest = len(word), self.merged, self.longest
         ends = [*range(1, size + 1), 0]  # end of the part that starts here (0: none does)
         starts = [0, *range(size)]  # start of the part that ends here
@@ -191,32 +215,34 @@ class PieceEncoder:
             at = ends[at]
         return parts
 
-    def learn(self, word: str) -> tuple[bytes, bytes]:
-        """Ids and lengths of a word's pieces; an unknown character becomes its bytes, the last of which covers it."""
-        ids, lengths = [], []
+    def learn(self, word: str) -> bytes:
+        """The pieces of a word: 64 bits each, the id in the lower half, and above it the characters covered.
+
+        An unknown character becomes its bytes, the last of which covers it.
+        """
+        if word in self.older:
+            found = self.known[word] = self.older[word]
+            return found
+        ids, out = self.ids, []
         for part in self.merge(word):
-            if part in self.ids:
-                ids.append(self.ids[part])
-                lengths.append(len(part))
+            if (piece := ids.get(part)) is not None:
+                out.append(piece | len(part) << 32)
             elif self.byte_ids:
-                raw = part.encode()
-                ids += [self.byte_ids[b] for b in raw]
-                lengths += [0] * (len(raw) - 1) + [1]
+                out += [self.byte_ids[b] for b in part.encode()]
+                out[-1] |= 1 << 32
             else:
-                ids.append(self.unknown)
-                lengths.append(1)
-        found = self.known[word] = np.array(ids, dtype=np.int32).tobytes(), np.array(lengths, dtype=np.int32).tobytes()
+                out.append(self.unknown | 1 << 32)
+        found = self.known[word] = array("q", out).tobytes()
         return found
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of a text's pieces and of its end, and where in its UTF-8 bytes each begins and ends."""
-        if len(self.known) > self.cache_size:
-            self.known.clear()
+        if len(self.known) > self.cache_size:  # words met again come back from the older half
+            self.known, self.older = {}, self.known
         normal, source = self.normalise(text)
-        known, learn = self.known, self.learn
-        found = [known.get(w) or learn(w) for w in self.words.findall(normal)]
-        ids = np.frombuffer(b"".join([i for i, _ in found]) + struct.pack("=i", self.end), dtype=np.int32)
-        lengths = np.frombuffer(b"".join([n for _, n in found]) + bytes(4), dtype=np.int32)
+        known, learn = self.known.get, self.learn
+        found = np.frombuffer(b"".join([known(w) or learn(w) for w in self.words.findall(normal)]) + array("q", [self.end]).tobytes(), dtype=np.int64)
+        ids, lengths = found.astype(np.int32), found >> 32  # the cast keeps the lower half
         ends = np.cumsum(lengths)
         begins, ends = source[ends - lengths], source[ends]
         begins[-1] = ends[-1] = len(text.encode())
