@@ -13,12 +13,12 @@ import hashlib
 import heapq
 import re
 import struct
+import unicodedata
 from array import array
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +27,12 @@ from riskframe.llm.grams import batches
 SPACE = "▁"  # stands for a space in pieces
 NEVER = float("inf")
 LONG_WORD = 100
+# Letters and the marks on them, as far as 16 bits reach.
+LETTERS = "".join(chr(c) for c in range(1 << 16) if unicodedata.category(chr(c))[0] in "LM")
 # Ways to cut a text into words, finest first: spaces and then letters or other characters; spaces
 # and then anything else; not at all.
-WORD_PATTERNS = [regex.compile(p) for p in (
-    rf"{SPACE}*[\p{{L}}\p{{M}}]+|{SPACE}*[^{SPACE}\p{{L}}\p{{M}}]+|{SPACE}+", rf"{SPACE}*[^{SPACE}]+|{SPACE}+", r"(?s).+")]
+WORD_PATTERNS = [re.compile(p) for p in (
+    f"{SPACE}*[{LETTERS}]+|{SPACE}*[^{SPACE}{LETTERS}]+|{SPACE}+", f"{SPACE}*[^{SPACE}]+|{SPACE}+", "(?s:.+)")]
 UNKNOWN_SURFACE = " ⁇ "
 # Kinds of pieces in model files.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
@@ -131,12 +133,12 @@ class PieceEncoder:
         self.known: dict[str, bytes] = {}  # word -> its pieces, as ``learn`` packs them
         self.older: dict[str, bytes] = {}
 
-    def normalise(self, text: str) -> tuple[str, np.ndarray]:
-        """Normalised text, and for each of its characters, and its end, the source byte it came from."""
+    def normalise(self, text: str) -> tuple[str, np.ndarray, int]:
+        """Normalised text, the source byte that each of its characters and its end came from, and all source bytes."""
         codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
         source = np.zeros(len(text) + 1, dtype=np.int32)
         np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF), out=source[1:])
-        lead = 0  # characters that make spaces in front
+        size, lead = int(source[-1]), 0  # characters that make spaces in front
         while self.squeeze and lead < len(text) and (entry := self._entry(text, lead))[1] == " ":
             lead += entry[0]
         first, any_left = source[lead : lead + 1], lead < len(text)
@@ -154,7 +156,7 @@ class PieceEncoder:
             text = text.replace(" ", SPACE)
         if self.squeeze:
             text = text.rstrip(SPACE if self.escape else " ")
-        return text, source[: len(text) + 1]
+        return text, source[: len(text) + 1], size
 
     def _entry(self, text: str, start: int) -> tuple[int, str]:
         """Length and replacement of the longest map entry at a place, else one character as it is."""
@@ -239,13 +241,13 @@ class PieceEncoder:
         """Ids of a text's pieces and of its end, and where in its UTF-8 bytes each begins and ends."""
         if len(self.known) > self.cache_size:  # words met again come back from the older half
             self.known, self.older = {}, self.known
-        normal, source = self.normalise(text)
+        normal, source, size = self.normalise(text)
         known, learn = self.known.get, self.learn
         found = np.frombuffer(b"".join([known(w) or learn(w) for w in self.words.findall(normal)]) + array("q", [self.end]).tobytes(), dtype=np.int64)
         ids, lengths = found.astype(np.int32), found >> 32  # the cast keeps the lower half
         ends = np.cumsum(lengths)
         begins, ends = source[ends - lengths], source[ends]
-        begins[-1] = ends[-1] = len(text.encode())
+        begins[-1] = ends[-1] = size
         return ids, begins, ends
 
     def decode(self, ids: Sequence[int]) -> str:
