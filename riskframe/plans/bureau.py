@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import date_to_period as date_to_period_fn, months_diff_30day as m30, \
     months_diff_calendar as mcal, parse_date as parse_date_fn, parse_datetime as parse_datetime_fn
-from ..functions.periods import period_gap as period_gap_fn
+from ..functions.periods import period_add, period_gap as period_gap_fn
 from ..functions.text import composite_key as composite_key_fn, zero_pad_id as zero_pad_fn
 from ..operators.dedupe import keep_extreme
 from ..operators.windows import group_fill as group_fill_op
@@ -130,6 +130,35 @@ def group_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_fill_op(b, "id_unico", order, PANEL_MEASURES)
 
 
+SNAPSHOT_MONTHS = (0, 6, 12, 24)
+
+
+def snapshots_back(policies: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each policy's bureau reports of its own month and of 6, 12 and 24 months before.
+
+    ``policies``: ``unnamed_0``, ``cuc``, ``periodo``; ``reports``: ``cuc``, ``periodo``, ``fecha_carga`` and the
+    panel measures. Of several reports for a month the latest loaded counts, then the one with the largest
+    measures, in their order, null lowest. A report is sent to the four months that may ask for it, and the
+    best ones are chosen on the way there, so reports and policies are each shuffled once.
+    """
+    version = F.struct("fecha_carga", *PANEL_MEASURES)
+    asked = F.explode(F.array(*[
+        F.struct(period_add("periodo", k).alias("periodo"), F.lit(k).alias("back")) for k in SNAPSHOT_MONTHS]))
+    sent = reports.where("cuc IS NOT NULL AND periodo IS NOT NULL").select("cuc", asked.alias("to"), version.alias("report"))
+    found = sent.groupBy("cuc", F.col("to.periodo").alias("periodo")).agg(
+        *[F.max(F.when(F.col("to.back") == k, F.col("report"))).alias(f"report_{k}") for k in SNAPSHOT_MONTHS])
+    n_found = sum((F.col(f"report_{k}").isNotNull().cast("int") for k in SNAPSHOT_MONTHS), F.lit(0))
+    return policies.select("unnamed_0", "cuc", "periodo").join(found, ["cuc", "periodo"], "left").select(
+        "unnamed_0", "cuc", "periodo", n_found.alias("n_found"),
+        *[F.col(f"report_{k}.{m}").alias(f"{m}_{k}") for m in PANEL_MEASURES for k in SNAPSHOT_MONTHS])
+
+
+def bureau_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit-bureau snapshots of every policy, rebuilt from the monthly panel."""
+    reports = _bureau(spark, data_dir).withColumn("cuc", composite_key_fn("tipo_documento", zero_pad_fn("documento")))
+    return snapshots_back(read_table(spark, data_dir, "policy_history"), reports)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each constant states the result of the job of the same name over views named after
 # the tables; tests compare the job with it.
@@ -209,3 +238,13 @@ GROUP_FILL_SQL = "SELECT id_unico, periodo, fecha_carga, " + ", ".join(
         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) END AS {c}"""
     for c in PANEL_MEASURES
 ) + " FROM bureau_monthly"
+
+BUREAU_SNAPSHOT_REFRESH_SQL = f"""WITH b AS (SELECT k.cuc_built AS cuc, m.* FROM ({BUREAU_POLICY_LINK_SQL}) k
+    JOIN bureau_monthly m USING (id_unico, periodo, fecha_carga)),
+v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cuc, periodo ORDER BY fecha_carga DESC,
+    {", ".join(f"{m} DESC NULLS LAST" for m in PANEL_MEASURES)}) AS rn FROM b) WHERE rn = 1),
+p AS (SELECT unnamed_0, cuc, periodo, periodo // 100 * 12 + periodo % 100 - 1 AS months FROM policy_history)
+SELECT p.unnamed_0, p.cuc, p.periodo,
+  ({" + ".join(f"(v{k}.cuc IS NOT NULL)::INT" for k in SNAPSHOT_MONTHS)})::INT AS n_found,
+  {", ".join(f"v{k}.{m} AS {m}_{k}" for m in PANEL_MEASURES for k in SNAPSHOT_MONTHS)}
+FROM p {" ".join(f"LEFT JOIN v v{k} ON v{k}.cuc = p.cuc AND v{k}.periodo = (months - {k}) // 12 * 100 + (months - {k}) % 12 + 1" for k in SNAPSHOT_MONTHS)}"""
