@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.encoding import fit_sorted_codes, keep_top_values as keep_top_op
+from ..session import new_work_dir
+from ..sources.csv_io import read_exact_csv, resolve_csv, write_csv
+from ..sources.landed import GENERIC_NULL_TOKENS, PROJECT_NULL_TOKENS
 from ..sources.snapshots import latest_snapshot
 from ..sources.tables import read_table
 
@@ -35,6 +38,28 @@ def latest_churn_per_plate(spark: SparkSession, data_dir: str, as_of: int = 2018
     return churn_per_plate(read_table(spark, data_dir, "churn_scores"), as_of)
 
 
+def load_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Load a delivered CSV by path, whichever of the two CSV endings it was stored under.
+
+    Column names come out in lower case. Text equal to a null token becomes null; all other text,
+    outer spaces and line breaks included, stays as it is.
+    """
+    tokens = sorted({*GENERIC_NULL_TOKENS, *PROJECT_NULL_TOKENS})
+    rows = read_exact_csv(spark, resolve_csv(spark, path), schema)
+    return rows.select(*[
+        (F.when(~F.col(name).isin(tokens), F.col(name)) if kind == "string" else F.col(name)).alias(name.lower()) for name, kind in rows.dtypes])
+
+
+def registry_file_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the vehicle registry as compressed CSV and load it back as the monthly job loads its inputs."""
+    registry, path = read_table(spark, data_dir, "vehicle_registry"), f"{new_work_dir(spark, 'registry')}/registry.csv"
+    columns = ["placa", "motor", "marca_revisada", "modelo", "clase", "longitud", "ancho", "altura", "valor_auto_nuevo",
+               "anho_fab", "color1", "puertas", "asientos"]
+    types = dict(registry.dtypes)
+    write_csv(registry.select(*[F.col(c).alias(c.upper()) for c in columns]), f"{path}.gz", compression="gzip", quote_all=True)
+    return load_csv(spark, path, ", ".join(f"{c} {types[c]}" for c in columns))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 LABEL_ENCODE_SQL = " UNION ALL ".join(
