@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.components import components
+from riskframe.llm.components import components, local_stars
 from riskframe.llm.sketch import is_repeated, repeated_counters
 from riskframe.llm.spread import part_of, parts_of
 from riskframe.llm.words import mix, pieces, split_words, text_bytes, text_codes, window_hashes
@@ -261,7 +261,7 @@ def similar_texts(documents: DataFrame, k: int = 5, percent: int = 75) -> DataFr
     )
     total = measured.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = 1 << int(np.clip(np.ceil(np.log2(max(1, total * (1 - ratio) / 100_000))), 3, 20))
-    blocks = components(candidate_links(docs, k, ratio, buckets))
+    blocks = components(local_stars(candidate_links(docs, k, ratio, buckets)))
     chunks = F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks")
     sizes = blocks.groupBy("component").agg(chunks)
     members = (
@@ -307,7 +307,7 @@ def similar_texts(documents: DataFrame, k: int = 5, percent: int = 75) -> DataFr
         sets_of, "block bigint, x int, y int, second boolean, id bigint, shingles binary"
     )
     links = tiles.repartition("block", "x", "y").sortWithinPartitions("block", "x", "y", "second", "id").mapInArrow(join, "a bigint, b bigint")
-    found = groups.join(components(links), F.col("id") == F.col("node"), "left").select(
+    found = groups.join(components(local_stars(links)), F.col("id") == F.col("node"), "left").select(
         F.col("code").alias("g_code"), parts_of("copies", "id").alias("g_part"), F.coalesce("component", "id").alias("component")
     )
     same = (F.col("code") == F.col("g_code")) & (part_of("doc_id") == F.col("g_part")) & (F.col("n_shingles") > 0)

@@ -125,3 +125,12 @@ def test_empty_tables(spark):
     for operator in (exact.exact_groups, shingles.similar_texts, passages.remove_repeated):
         assert operator(none).collect() == []
     assert vectors.near_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>")).collect() == []
+
+
+def test_local_stars_keep_components(spark):
+    from riskframe.llm.components import components, local_stars
+
+    chains = [(i, i + 1) for i in range(0, 300) if i % 50] + [(7, 7), (900, 3)]
+    links = spark.createDataFrame(chains, "a bigint, b bigint").repartition(3)
+    for at_once in (10, 1000):
+        assert set(components(local_stars(links, at_once)).collect()) == set(components(links).collect())
