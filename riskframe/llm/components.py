@@ -4,7 +4,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,32 +28,28 @@ def forest(left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.ndarray,
     return np.array([find(x) for x in range(size)], dtype=np.int64), np.array(kept, dtype=np.int64)
 
 
-def local_stars(links: DataFrame, at_once: int = 1 << 20) -> DataFrame:
-    """Replace the links ``a``, ``b`` that a task holds by links to the smallest node that they reach.
+def local_stars(links: Iterator[pa.RecordBatch], at_once: int = 1 << 18) -> Iterator[pa.RecordBatch]:
+    """Replace the links ``a``, ``b`` of a task by links to the smallest node that they reach.
 
-    Components stay the same, and chains of links that lie in one partition become short. A task works on
-    about ``at_once`` links at a time.
+    Components stay the same, and chains of links that lie in one task become short. About ``at_once``
+    links are worked on at a time.
     """
-    def join(parts: list[pd.DataFrame]) -> pd.DataFrame:
-        found = pd.concat(parts)
-        nodes, places = np.unique(found[["a", "b"]].to_numpy(), return_inverse=True)
-        left, right = places.reshape(-1, 2).T
+    def join(parts: list[np.ndarray]) -> pa.RecordBatch:
+        nodes, places = np.unique(np.concatenate(parts, axis=1), return_inverse=True)
+        left, right = places.reshape(2, -1)
         root, _ = forest(left, right, len(nodes))
         below = np.flatnonzero(root != np.arange(len(nodes)))
-        return pd.DataFrame({"a": nodes[below], "b": nodes[root[below]]})
+        return pa.RecordBatch.from_pydict({"a": nodes[below], "b": nodes[root[below]]})
 
-    def stars(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, size = [], 0
-        for frame in frames:
-            held.append(frame)
-            size += len(frame)
-            if size >= at_once:
-                yield join(held)
-                held, size = [], 0
-        if size:
+    held, size = [], 0
+    for batch in links:
+        held.append(np.stack([np.array(batch.column(i), dtype=np.int64) for i in (0, 1)]))
+        size += batch.num_rows
+        if size >= at_once:
             yield join(held)
-
-    return links.select("a", "b").mapInPandas(stars, "a bigint, b bigint")
+            held, size = [], 0
+    if size:
+        yield join(held)
 
 
 def components(links: DataFrame, spread: int = 32) -> DataFrame:

@@ -158,7 +158,8 @@ def candidate_links(documents: DataFrame, k: int, ratio: float, buckets: int) ->
         yield from out()
 
     rows = documents.select("text").mapInArrow(prefixes, schema)
-    return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(merge, "a bigint, b bigint")
+    return rows.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        lambda tables: local_stars(merge(tables)), "a bigint, b bigint")
 
 
 class SignatureTree:
@@ -261,7 +262,7 @@ def similar_texts(documents: DataFrame, k: int = 5, percent: int = 75) -> DataFr
     )
     total = measured.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = 1 << int(np.clip(np.ceil(np.log2(max(1, total * (1 - ratio) / 100_000))), 3, 20))
-    blocks = components(local_stars(candidate_links(docs, k, ratio, buckets)))
+    blocks = components(candidate_links(docs, k, ratio, buckets))
     chunks = F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks")
     sizes = blocks.groupBy("component").agg(chunks)
     members = (
@@ -306,8 +307,9 @@ def similar_texts(documents: DataFrame, k: int = 5, percent: int = 75) -> DataFr
     tiles = docs.join(members, F.col("doc_id") == F.col("m_id")).select("doc_id", "text", "code", "block", "chunks").mapInArrow(
         sets_of, "block bigint, x int, y int, second boolean, id bigint, shingles binary"
     )
-    links = tiles.repartition("block", "x", "y").sortWithinPartitions("block", "x", "y", "second", "id").mapInArrow(join, "a bigint, b bigint")
-    found = groups.join(components(local_stars(links)), F.col("id") == F.col("node"), "left").select(
+    links = tiles.repartition("block", "x", "y").sortWithinPartitions("block", "x", "y", "second", "id").mapInArrow(
+        lambda tables: local_stars(join(tables)), "a bigint, b bigint")
+    found = groups.join(components(links), F.col("id") == F.col("node"), "left").select(
         F.col("code").alias("g_code"), parts_of("copies", "id").alias("g_part"), F.coalesce("component", "id").alias("component")
     )
     same = (F.col("code") == F.col("g_code")) & (part_of("doc_id") == F.col("g_part")) & (F.col("n_shingles") > 0)

@@ -133,4 +133,5 @@ def test_local_stars_keep_components(spark):
     chains = [(i, i + 1) for i in range(0, 300) if i % 50] + [(7, 7), (900, 3)]
     links = spark.createDataFrame(chains, "a bigint, b bigint").repartition(3)
     for at_once in (10, 1000):
-        assert set(components(local_stars(links, at_once)).collect()) == set(components(links).collect())
+        stars = links.mapInArrow(lambda batches: local_stars(batches, at_once), "a bigint, b bigint")
+        assert set(components(stars).collect()) == set(components(links).collect())
