@@ -112,6 +112,11 @@ def renewal_pairs(renewals: DataFrame, persons: DataFrame) -> DataFrame:
     return r.groupBy("cuc", "placa").agg(F.min("id_asegurado").alias("id_asegurado"))
 
 
+def due_for_renewal(policies: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of vehicles on the renewal list; whole vehicles, so that their histories stay complete."""
+    return policies.join(pairs.select("cuc", "placa"), ["cuc", "placa"], "left_semi").select(*policies.columns)
+
+
 def scoring_rows(history_shifted: DataFrame, pairs: DataFrame, floor_months: int = 12,
                  anchor: DataFrame | None = None) -> DataFrame:
     """Latest shifted-history row of every renewal vehicle since the scoring floor.
@@ -193,10 +198,10 @@ def claim_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def renewal_scoring_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest history row of each vehicle due for renewal, history shifted to include it."""
-    periods = one_row_per_period(policies_cleaned(spark, data_dir))
-    shifted = with_claim_history(periods, first_lag=0)
+    cleaned = policies_cleaned(spark, data_dir)
     pairs = renewal_pairs(read_table(spark, data_dir, "renewals"), read_table(spark, data_dir, "persons"))
-    return scoring_rows(shifted, pairs).select(*RENEWAL_BASE_COLUMNS)
+    shifted = with_claim_history(one_row_per_period(due_for_renewal(cleaned, pairs)), first_lag=0)
+    return scoring_rows(shifted, pairs, anchor=one_row_per_period(cleaned)).select(*RENEWAL_BASE_COLUMNS)
 
 
 def period_parts(spark: SparkSession, data_dir: str) -> DataFrame:

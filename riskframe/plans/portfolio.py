@@ -71,9 +71,9 @@ def renewal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each vehicle on the renewal list gets a score, or why it gets none."""
     renewals = read_table(spark, data_dir, "renewals").groupBy("id_asegurado", "placa").agg(F.count("*").alias("n_rows"))
     persons = read_table(spark, data_dir, "persons").where("id_persona IS NOT NULL").groupBy("id_persona").agg(F.min("cuc").alias("cuc"))
-    cleaned = policy.policies_cleaned(spark, data_dir)
-    floor = cleaned.select(period_add(F.max("perini"), -SCORING_FLOOR_MONTHS)).scalar()
-    latest = cleaned.where("cuc IS NOT NULL AND placa IS NOT NULL").groupBy("cuc", "placa").agg(F.max("periodo").alias("last_periodo"))
+    periods = policy.one_row_per_period(policy.policies_cleaned(spark, data_dir))
+    floor = periods.select(period_add(F.max("perini"), -SCORING_FLOOR_MONTHS)).scalar()
+    latest = periods.where("cuc IS NOT NULL AND placa IS NOT NULL").groupBy("cuc", "placa").agg(F.max("periodo").alias("last_periodo"))
     status = (
         F.when(F.col("id_persona").isNull(), "unknown_person").when(F.col("placa").isNull(), "no_plate")
         .when(F.col("last_periodo").isNull(), "no_history").when(F.col("last_periodo") < floor, "expired").otherwise("scored"))
