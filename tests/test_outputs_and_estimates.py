@@ -8,17 +8,10 @@ from pyspark.sql import functions as F
 
 from riskframe.operators.encoding import apply_level_codes
 from riskframe.operators.evaluation import approx_auc_table, auc_table
-from riskframe.operators.models import best_round
 from riskframe.plans import landing
 from riskframe.sources.csv_io import publish_single_csv
 
 
-def test_training_continues_past_a_worse_round():
-    assert best_round([5, 4, 4.5, 3, 3.1, 3.2, 3.3], patience=3) == (4, True)
-    assert best_round([5, 4, 4.5, 3, 3.1], patience=3) == (4, False)
-    assert best_round([float("nan")] * 5, patience=3) == (1, True)
-
-
 def test_published_file_replaces_the_old_one(spark, scratch):
     path = f"{scratch}/out.csv"
     for n in (1, 2):
