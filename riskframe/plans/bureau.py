@@ -93,6 +93,11 @@ def bureau_policy_link(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Columns that decide, in this order, which version of a report is the latest.
+REPORT_ORDER = ["fecha_carga", "saldo_sbs", "linea_tcmax", "ingreso", "num_ent_sbs", "tipo_documento", "documento",
+                "fecha_reporte", "cal_gral"]
+
+
 def latest_reports(bureau: DataFrame) -> DataFrame:
     """Per ``(id_unico, periodo)`` the most recently loaded report and the version count.
 
@@ -102,10 +107,8 @@ def latest_reports(bureau: DataFrame) -> DataFrame:
     collapse before the shuffle. The same rule merges batches in the stream version.
     """
     b = bureau.where(F.col("id_unico").isNotNull() & F.col("periodo").isNotNull())
-    order = ["fecha_carga", "saldo_sbs", "linea_tcmax", "ingreso", "num_ent_sbs", "tipo_documento", "documento",
-             "fecha_reporte", "cal_gral"]
-    cols = ["id_unico", "periodo"] + order
-    return keep_extreme(b.select(*cols), ["id_unico", "periodo"], order, largest=True, count_col="n_versions").select(
+    cols = ["id_unico", "periodo"] + REPORT_ORDER
+    return keep_extreme(b.select(*cols), ["id_unico", "periodo"], REPORT_ORDER, largest=True, count_col="n_versions").select(
         *BUREAU_COLUMNS
     )
 

@@ -5,23 +5,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-import pandas as pd
 
 from ..operators.cleaning import clean_policies
-from ..plans.bureau import BUREAU_COLUMNS
+from ..plans.bureau import BUREAU_COLUMNS, REPORT_ORDER, latest_reports
 from ..plans.policy import POLICY_CLEANING_COLUMNS
+from ..plans.registry import churn_per_plate
 from ..session import new_work_dir
 from ..sources import landed
-from ..sources.tables import read_table, table_path
-from ..functions.periods import period_add
-from . import tables as vt
+from ..sources.tables import table_path
+from . import tables as st
 
 
 def _stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     schema = spark.read.parquet(table_path(data_dir, name)).schema
-    return vt.table_stream(spark, data_dir, name, schema, max_files)
+    return st.table_stream(spark, data_dir, name, schema, max_files)
 
 
 # ---------------------------------------------------------------- policy cleaning
@@ -29,7 +26,7 @@ def _stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int
 def run_policy_cleaning(source: DataFrame, sink: str, checkpoint: str) -> None:
     """Append cleaned annual policies to the Parquet table at ``sink`` (exactly once)."""
     cleaned = clean_policies(source).select(*POLICY_CLEANING_COLUMNS)
-    vt.run_available(cleaned.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    st.run_available(cleaned.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
 
 
 def stream_policy_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,147 +38,84 @@ def stream_policy_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- vehicle claims state
 
-VEHICLE_STATE_SCHEMA = T.StructType([
-    T.StructField("cuc", T.StringType()), T.StructField("placa", T.StringType()),
-    T.StructField("last_periodo", T.IntegerType()), T.StructField("n_periods", T.LongType()),
-    T.StructField("nro_siniestros_total", T.LongType()), T.StructField("mto_siniestro_total", T.DoubleType()),
-    T.StructField("last_nro_siniestros", T.IntegerType()),
-])
-_PERIOD_STATE = T.StructType([
-    T.StructField("periods", T.ArrayType(T.IntegerType())), T.StructField("ids", T.ArrayType(T.LongType())),
-    T.StructField("counts", T.ArrayType(T.IntegerType())), T.StructField("amounts", T.ArrayType(T.DoubleType())),
-])
-
-
-def _vehicle_state(key, batches, state):
-    """Per vehicle: the lowest-id row of every period seen so far, and the summary."""
-    best = {}
-    if state.exists:
-        per, ids, cnt, amt = state.get
-        for p, i, c, a in zip(per, ids, cnt, amt):
-            best[p] = (i, c, a)
-    for pdf in batches:
-        for p, i, c, a in zip(pdf["periodo"], pdf["unnamed_0"], pdf["nro_siniestros"], pdf["mto_siniestro"]):
-            p, i = int(p), int(i)
-            c = None if pd.isna(c) else int(c)
-            a = None if pd.isna(a) else float(a)
-            if p not in best or i < best[p][0]:
-                best[p] = (i, c, a)
-    periods = sorted(best)
-    state.update((periods, [best[p][0] for p in periods], [best[p][1] for p in periods], [best[p][2] for p in periods]))
-    counts = [best[p][1] for p in periods if best[p][1] is not None]
-    amounts = [best[p][2] for p in periods if best[p][2] is not None]
-    last = periods[-1]
-    yield pd.DataFrame({
-        "cuc": [key[0]], "placa": [key[1]], "last_periodo": [last], "n_periods": [len(periods)],
-        "nro_siniestros_total": [sum(counts)], "mto_siniestro_total": [float(sum(amounts))],
-        "last_nro_siniestros": [best[last][1]],
-    }).astype({"last_nro_siniestros": "Int32", "last_periodo": "int32"})
-
-
-def run_vehicle_claims_state(source: DataFrame, state_table: str, checkpoint: str) -> None:
-    """Keep one up-to-date claims row per vehicle in the versioned ``state_table``.
-
-    Spark's state store holds, per vehicle, the lowest-id row of every period (bounded by
-    the number of periods insured); each micro-batch upserts the changed vehicles.
-    """
-    rows = clean_policies(source).where(F.col("cuc").isNotNull() & F.col("placa").isNotNull()).select(
-        "cuc", "placa", "periodo", "unnamed_0", "nro_siniestros", "mto_siniestro")
-    updates = rows.groupBy("cuc", "placa").applyInPandasWithState(
-        _vehicle_state, VEHICLE_STATE_SCHEMA, _PERIOD_STATE, "update", "NoTimeout")
+def _vehicle_periods(policies: DataFrame) -> DataFrame:
+    """Per vehicle and period the row with the lowest ``unnamed_0``."""
+    rows = clean_policies(policies).where(F.col("cuc").isNotNull() & F.col("placa").isNotNull())
+    return rows.groupBy("cuc", "placa", "periodo").agg(F.min(F.struct("unnamed_0", "nro_siniestros", "mto_siniestro")).alias("row"))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        vt.write_version(batch.sparkSession, state_table, batch_id, lambda prev: vt.upsert(prev, batch, ["cuc", "placa"]))
 
-    vt.run_available(updates.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+def run_vehicle_claims_state(source: DataFrame, table: str, checkpoint: str) -> None:
+    """Append each micro-batch's vehicle periods to ``table``; see :func:`vehicle_states`."""
+    st.append_batches(source, _vehicle_periods, table, checkpoint)
+
+
+def vehicle_states(periods: DataFrame) -> DataFrame:
+    """One up-to-date claims row per vehicle from the periods appended so far.
+
+    A period that came in several batches counts once, with its lowest-id row, so late rows
+    change the totals but never the latest period.
+    """
+    once = periods.groupBy("cuc", "placa", "periodo").agg(F.min("row").alias("row"))
+    return once.groupBy("cuc", "placa").agg(
+        F.max("periodo").cast("int").alias("last_periodo"),
+        F.count(F.lit(1)).alias("n_periods"),
+        F.coalesce(F.sum("row.nro_siniestros"), F.lit(0)).cast("bigint").alias("nro_siniestros_total"),
+        F.coalesce(F.sum("row.mto_siniestro"), F.lit(0.0)).alias("mto_siniestro_total"),
+        F.max_by("row.nro_siniestros", "periodo").cast("int").alias("last_nro_siniestros"),
+    )
 
 
 def stream_vehicle_claims_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's claims state maintained as policy rows stream in."""
     work = new_work_dir(spark, "stream-vehicle-state")
-    run_vehicle_claims_state(_stream_table(spark, data_dir, "policy_history"), f"{work}/state", f"{work}/_checkpoint")
-    return vt.read_current(spark, f"{work}/state", VEHICLE_STATE_SCHEMA.simpleString()[7:-1].replace(":", " "))
+    run_vehicle_claims_state(_stream_table(spark, data_dir, "policy_history"), f"{work}/periods", f"{work}/_checkpoint")
+    return vehicle_states(spark.read.parquet(f"{work}/periods"))
 
 
 # ---------------------------------------------------------------- churn snapshots
 
-CHURN_SCHEMA = "p_auto string, prob double, periodo int"
+def _plate_scores(churn: DataFrame) -> DataFrame:
+    """Highest score per month and plate. Rows without a plate stay: they too show that a month has arrived."""
+    return churn.groupBy("periodo", "p_auto").agg(F.max("prob").alias("prob"))
 
 
-def run_churn_latest(source: DataFrame, table: str, checkpoint: str, as_of: int = 201812, lookback_months: int = 5) -> None:
-    """Keep the newest snapshot's highest score per plate; a newer snapshot replaces all."""
-    lo = period_add(F.lit(as_of), -lookback_months)
-    rows = source.where((F.col("periodo") >= lo) & (F.col("periodo") <= as_of))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        newest = batch.agg(F.max("periodo")).first()[0]
-
-        def merge(prev):
-            if newest is None:
-                return prev if prev is not None else spark.createDataFrame([], CHURN_SCHEMA)
-            snap = batch.where((F.col("periodo") == newest) & F.col("p_auto").isNotNull()).groupBy("p_auto").agg(
-                F.max("prob").alias("prob"), F.max("periodo").alias("periodo"))
-            if prev is None:
-                return snap
-            current = prev.agg(F.max("periodo")).first()[0]
-            if current is None or newest > current:
-                return snap
-            if newest < current:
-                return prev
-            both = prev.unionByName(snap)
-            return both.groupBy("p_auto").agg(F.max("prob").alias("prob"), F.max("periodo").alias("periodo"))
-
-        vt.write_version(spark, table, batch_id, merge)
-
-    vt.run_available(rows.writeStream.foreachBatch(sink), checkpoint)
+def run_churn_latest(source: DataFrame, table: str, checkpoint: str) -> None:
+    """Append each micro-batch's plate scores to ``table``; ``churn_per_plate`` of it gives the current scores."""
+    st.append_batches(source, _plate_scores, table, checkpoint)
 
 
 def stream_churn_latest(spark: SparkSession, data_dir: str, as_of: int = 201812) -> DataFrame:
     """One current churn score per plate as monthly snapshots arrive."""
     work = new_work_dir(spark, "stream-churn")
-    run_churn_latest(_stream_table(spark, data_dir, "churn_scores"), f"{work}/latest", f"{work}/_checkpoint", as_of)
-    return vt.read_current(spark, f"{work}/latest", CHURN_SCHEMA)
+    run_churn_latest(_stream_table(spark, data_dir, "churn_scores"), f"{work}/scores", f"{work}/_checkpoint")
+    return churn_per_plate(spark.read.parquet(f"{work}/scores"), as_of)
 
 
 # ---------------------------------------------------------------- bureau panel
 
-_BUREAU_ORDER = ["fecha_carga", "saldo_sbs", "linea_tcmax", "ingreso", "num_ent_sbs", "tipo_documento", "documento",
-                 "fecha_reporte", "cal_gral"]
-
+def run_bureau_upsert(source: DataFrame, table: str, checkpoint: str) -> None:
+    """Append each micro-batch's latest reports to ``table``; see :func:`current_panel`."""
+    st.append_batches(source, latest_reports, table, checkpoint)
 
-def run_bureau_upsert(source: DataFrame, panel: str, checkpoint: str) -> None:
-    """Merge reports into the panel: per person and month the latest-loaded version wins.
-
-    A streaming aggregate keeps, per key, the best version so far (latest ``fecha_carga``,
-    then the same tie rules as the batch merge) and the version count; each micro-batch
-    upserts the changed keys, so an older version arriving late never replaces a newer one.
-    """
-    rows = source.where(F.col("id_unico").isNotNull() & F.col("periodo").isNotNull())
-    agg = rows.groupBy("id_unico", "periodo").agg(
-        F.max(F.struct(*_BUREAU_ORDER)).alias("_r"), F.count(F.lit(1)).alias("n_versions"))
-    out = agg.select(*[F.col(c) if c in ("id_unico", "periodo", "n_versions") else F.col(f"_r.{c}").alias(c) for c in BUREAU_COLUMNS])
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        vt.write_version(batch.sparkSession, panel, batch_id, lambda prev: vt.upsert(prev, batch, ["id_unico", "periodo"]))
 
-    vt.run_available(out.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
+def current_panel(reports: DataFrame) -> DataFrame:
+    """Per person and month the latest-loaded report of all batches, and the number of versions received."""
+    merged = reports.groupBy("id_unico", "periodo").agg(
+        F.max(F.struct(*REPORT_ORDER)).alias("r"), F.sum("n_versions").alias("n_versions"))
+    return merged.select("id_unico", "periodo", "n_versions", "r.*").select(*BUREAU_COLUMNS)
 
 
 def stream_bureau_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bureau panel with later corrections merged in as reports load."""
     work = new_work_dir(spark, "stream-bureau")
-    src = _stream_table(spark, data_dir, "bureau_monthly")
-    run_bureau_upsert(src, f"{work}/panel", f"{work}/_checkpoint")
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in spark.read.parquet(table_path(data_dir, "bureau_monthly")).schema
-                       if f.name in BUREAU_COLUMNS)
-    return vt.read_current(spark, f"{work}/panel", schema + ", n_versions bigint").select(*BUREAU_COLUMNS)
+    run_bureau_upsert(_stream_table(spark, data_dir, "bureau_monthly"), f"{work}/reports", f"{work}/_checkpoint")
+    return current_panel(spark.read.parquet(f"{work}/reports"))
 
 
 # ---------------------------------------------------------------- landed files
 
 def run_landed_file_ingest(source: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Ingest each landed file once: lines, processed paths and quarantined files per batch.
+    """Ingest each landed file once, oldest first: lines, processed paths and quarantined files per batch.
 
     Paths already seen are dropped by a streaming de-duplication on ``path`` (state: one
     entry per file); each batch writes its own folders, so a replay rewrites them.
@@ -189,14 +123,14 @@ def run_landed_file_ingest(source: DataFrame, out_dir: str, checkpoint: str) ->
     once = source.dropDuplicates(["path"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        split = landed.split_files(batch).persist()
+        split = landed.split_files(batch.orderBy("modified", "path")).persist()
         landed.landed_lines(split).write.mode("overwrite").parquet(f"{out_dir}/lines/batch={batch_id}")
         split.select("path", "modified", "status", "header").write.mode("overwrite").parquet(
             f"{out_dir}/processed/batch={batch_id}")
         landed.quarantine(split).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
         split.unpersist()
 
-    vt.run_available(once.writeStream.foreachBatch(sink), checkpoint)
+    st.run_available(once.writeStream.foreachBatch(sink), checkpoint)
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:

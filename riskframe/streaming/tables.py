@@ -1,66 +1,27 @@
-"""Versioned tables written from ``foreachBatch``: a micro-batch upsert without a table format.
-
-Version ``v=<batch_id>`` is the previous complete version with the batch merged in; a
-version is complete once Spark's ``_SUCCESS`` marker is written. Replaying a batch
-rebuilds the same version from the same predecessor, so the sink is idempotent.
-"""
+"""Reading tables as streams, and a Parquet table that grows by a summary of every micro-batch."""
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..sources.tables import table_path
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm.org.apache.hadoop.fs.Path
-
-
-def versions(spark: SparkSession, table: str) -> list[int]:
-    """Complete versions of a versioned table, ascending."""
-    fs, Path = _fs(spark, table)
-    if not fs.exists(Path(table)):
-        return []
-    out = []
-    for st in fs.listStatus(Path(table)):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(Path(f"{table}/{name}/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def read_version(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version (below ``before`` if given), or None."""
-    vs = [v for v in versions(spark, table) if before is None or v < before]
-    return spark.read.parquet(f"{table}/v={vs[-1]}") if vs else None
-
-
-def read_current(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    cur = read_version(spark, table)
-    return cur if cur is not None else spark.createDataFrame([], schema)
-
+def append_batches(source: DataFrame, summarise: Callable[[DataFrame], DataFrame], table: str, checkpoint: str) -> None:
+    """Append ``summarise(batch)`` of every available micro-batch of ``source`` to the Parquet table ``table``.
 
-def write_version(
-    spark: SparkSession,
-    table: str,
-    batch_id: int,
-    merge: Callable[[DataFrame | None], DataFrame],
-) -> None:
-    """Write version ``batch_id`` as ``merge(previous complete version)``."""
-    previous = read_version(spark, table, before=batch_id)
-    merge(previous).write.mode("overwrite").parquet(f"{table}/v={batch_id}")
+    A batch touches only its own folder, whatever the size of the table. After a stop the
+    unfinished batch writes its folder again, so nothing is lost or counted twice. Readers
+    merge the summaries of all batches with an aggregate.
+    """
+    # An empty part makes the table readable before its first batch.
+    summarise(source.sparkSession.createDataFrame([], source.schema)).write.mode("overwrite").parquet(f"{table}/batch=-1")
 
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        summarise(batch).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-def upsert(previous: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``previous`` whose key is not updated, plus the updated rows."""
-    if previous is None:
-        return updates
-    kept = previous.join(updates.select(*keys), [previous[k].eqNullSafe(updates[k]) for k in keys], "left_anti")
-    return kept.unionByName(updates.select(*previous.columns))
+    run_available(source.writeStream.foreachBatch(sink), checkpoint)
 
 
 def file_stream(spark: SparkSession, folder: str, name_glob: str, schema, max_files: int | None = None) -> DataFrame:

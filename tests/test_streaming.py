@@ -1,11 +1,12 @@
 """Streams restarted mid-way finish with the batch result, without loss or repeats."""
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskframe.plans import bureau, landing, policy, registry
 from riskframe.streaming import jobs
-from riskframe.streaming import tables as vt
+from riskframe.streaming import tables as st
 
 from .compare import rows
 from .conftest import data_dir
@@ -32,7 +33,7 @@ def _same(a, b):
 
 def test_policy_cleaning_resumes(spark, scratch):
     schema, rest = _land(spark, f"{scratch}/in", "policy_history", 4, 2)
-    src = lambda: vt.file_stream(spark, f"{scratch}/in", "policy_history-*.parquet", schema, max_files=1)
+    src = lambda: st.file_stream(spark, f"{scratch}/in", "policy_history-*.parquet", schema, max_files=1)
     jobs.run_policy_cleaning(src(), f"{scratch}/out", f"{scratch}/ck")
     rest()
     jobs.run_policy_cleaning(src(), f"{scratch}/out", f"{scratch}/ck")
@@ -41,36 +42,67 @@ def test_policy_cleaning_resumes(spark, scratch):
 
 def test_bureau_upsert_resumes(spark, scratch):
     schema, rest = _land(spark, f"{scratch}/in", "bureau_monthly", 3, 1)
-    src = lambda: vt.file_stream(spark, f"{scratch}/in", "bureau_monthly-*.parquet", schema, max_files=1)
+    src = lambda: st.file_stream(spark, f"{scratch}/in", "bureau_monthly-*.parquet", schema, max_files=1)
     jobs.run_bureau_upsert(src(), f"{scratch}/panel", f"{scratch}/ck")
     rest()
     jobs.run_bureau_upsert(src(), f"{scratch}/panel", f"{scratch}/ck")
-    got = vt.read_version(spark, f"{scratch}/panel").select(*bureau.BUREAU_COLUMNS)
+    got = jobs.current_panel(spark.read.parquet(f"{scratch}/panel"))
     _same(got, bureau.bureau_latest_report(spark, SRC))
 
 
 def test_churn_resumes(spark, scratch):
     schema, rest = _land(spark, f"{scratch}/in", "churn_scores", 3, 1)
-    src = lambda: vt.file_stream(spark, f"{scratch}/in", "churn_scores-*.parquet", schema, max_files=1)
+    src = lambda: st.file_stream(spark, f"{scratch}/in", "churn_scores-*.parquet", schema, max_files=1)
     jobs.run_churn_latest(src(), f"{scratch}/t", f"{scratch}/ck")
     rest()
     jobs.run_churn_latest(src(), f"{scratch}/t", f"{scratch}/ck")
-    _same(vt.read_version(spark, f"{scratch}/t"), registry.latest_churn_per_plate(spark, SRC))
+    _same(registry.churn_per_plate(spark.read.parquet(f"{scratch}/t"), 201812), registry.latest_churn_per_plate(spark, SRC))
 
 
 def test_vehicle_state_resumes(spark, scratch):
     schema, rest = _land(spark, f"{scratch}/in", "policy_history", 3, 1)
-    src = lambda: vt.file_stream(spark, f"{scratch}/in", "policy_history-*.parquet", schema, max_files=1)
+    src = lambda: st.file_stream(spark, f"{scratch}/in", "policy_history-*.parquet", schema, max_files=1)
     jobs.run_vehicle_claims_state(src(), f"{scratch}/state", f"{scratch}/ck")
     rest()
     jobs.run_vehicle_claims_state(src(), f"{scratch}/state", f"{scratch}/ck")
-    whole = jobs.stream_vehicle_claims_state(spark, SRC)
-    _same(vt.read_version(spark, f"{scratch}/state"), whole)
+    got = {(r["cuc"], r["placa"]): r[2:] for r in jobs.vehicle_states(spark.read.parquet(f"{scratch}/state")).collect()}
+    periods = {}
+    for r in sorted(policy.policy_cleaning(spark, SRC).collect(), key=lambda r: r["unnamed_0"]):
+        if r["cuc"] is not None and r["placa"] is not None:
+            periods.setdefault((r["cuc"], r["placa"]), {}).setdefault(r["periodo"], r)
+    assert got.keys() == periods.keys()
+    for vehicle, seen in periods.items():
+        counts = [r["nro_siniestros"] for r in seen.values() if r["nro_siniestros"] is not None]
+        amounts = [r["mto_siniestro"] for r in seen.values() if r["mto_siniestro"] is not None]
+        last = max(seen)
+        assert got[vehicle] == (last, len(seen), sum(counts), pytest.approx(sum(amounts)), seen[last]["nro_siniestros"])
+
+
+def test_churn_month_without_plates_counts_as_newest(spark, scratch):
+    """An older month that arrives after a newest month without any plate must not come back."""
+    schema = "p_auto string, prob double, periodo int"
+    for i, rows in enumerate([[(None, 0.5, 201812)], [("ABC123", 0.7, 201811)]]):
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/in/part={i}")
+        source = spark.readStream.schema(schema).parquet(f"{scratch}/in/part=*")
+        jobs.run_churn_latest(source, f"{scratch}/t", f"{scratch}/ck")
+    assert registry.churn_per_plate(spark.read.parquet(f"{scratch}/t"), 201812).count() == 0
+    assert registry.churn_per_plate(spark.read.parquet(f"{scratch}/t"), 201811).count() == 1
+
+
+def test_batches_leave_earlier_ones_untouched(spark, scratch):
+    schema = "p_auto string, prob double, periodo int"
+    files = lambda: {f: os.stat(f"{d}/{f}").st_mtime_ns for d, _, fs in os.walk(f"{scratch}/t/batch=0") for f in fs}
+    for i in range(2):
+        spark.createDataFrame([("ABC123", i / 2, 201812)], schema).write.parquet(f"{scratch}/in/part={i}")
+        before = files()
+        jobs.run_churn_latest(spark.readStream.schema(schema).parquet(f"{scratch}/in/part=*"), f"{scratch}/t", f"{scratch}/ck")
+    assert before and files() == before
+    assert registry.churn_per_plate(spark.read.parquet(f"{scratch}/t"), 201812).first()["prob"] == 0.5
 
 
 def test_landed_files_once(spark, scratch):
     schema, rest = _land(spark, f"{scratch}/in", "landed_files", 2, 1)
-    src = lambda: vt.file_stream(spark, f"{scratch}/in", "landed_files-*.parquet", schema, max_files=1)
+    src = lambda: st.file_stream(spark, f"{scratch}/in", "landed_files-*.parquet", schema, max_files=1)
     jobs.run_landed_file_ingest(src(), f"{scratch}/out", f"{scratch}/ck")
     rest()
     jobs.run_landed_file_ingest(src(), f"{scratch}/out", f"{scratch}/ck")
