@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterable, Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,9 @@ WORD_PATTERN = (
 )
 _NEVER = 1 << 30
 
+# Bytes from which a heap beats searching all pairs of a word.
+LONG_WORD = 24
+
 
 def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in byte-level vocabularies.
@@ -100,6 +104,8 @@ class BytePairEncoder:
 
     def merge(self, raw: bytes) -> list[int]:
         """Exact BPE: join the pair of lowest rank, leftmost first, until none is left."""
+        if len(raw) > LONG_WORD:
+            return self.merge_long(raw)
         parts = [self.ids[raw[i : i + 1]] for i in range(len(raw))]
         merges, none = self.merges, (_NEVER, -1)
         steps = [merges.get(p, none) for p in zip(parts, parts[1:])]
@@ -113,6 +119,27 @@ class BytePairEncoder:
                 steps[at] = merges.get((parts[at], parts[at + 1]), none)
         return parts
 
+    def merge_long(self, raw: bytes) -> list[int]:
+        """The same result from a heap of pairs and linked neighbours: time in proportion to n log n."""
+        parts = [self.ids[raw[i : i + 1]] for i in range(len(raw))]
+        merges, size = self.merges, len(parts)
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        waiting = [(merges[p][0], at, p) for at, p in enumerate(zip(parts, parts[1:])) if p in merges]
+        heapify(waiting)
+        while waiting:
+            _, at, pair = heappop(waiting)
+            gone = after[at]
+            if gone == size or (parts[at], parts[gone]) != pair:
+                continue  # one of the two has been joined to another part since
+            parts[at], parts[gone] = merges[pair][1], -1
+            after[at] = after[gone]
+            if after[at] < size:
+                before[after[at]] = at
+            for left, right in ((before[at], at), (at, after[at])):
+                if left >= 0 and right < size and (pair := (parts[left], parts[right])) in merges:
+                    heappush(waiting, (merges[pair][0], left, pair))
+        return [p for p in parts if p >= 0]
+
     def longest_tokens(self, raw: bytes) -> list[int]:
         """The speculative split: at each place the longest token that matches."""
         ids, reach = self.ids, self.reach

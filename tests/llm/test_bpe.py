@@ -25,6 +25,16 @@ def test_equals_the_library_on_odd_texts():
         assert encoder.decode(ids) == library.decode(expected, skip_special_tokens=False) == text
 
 
+def test_long_words_equal_the_library():
+    encoder = BytePairEncoder(open(PATH, encoding="utf-8").read())
+    library = tokenizers.Tokenizer.from_file(PATH)
+    rng = random.Random(4)
+    words = ["a" * 5001, "ab" * 400, *["".join(rng.choices(letters, k=n)) for n in (99, 101, 150, 3000, 200_000) for letters in ("abcdefghijklmnopqrstuvwxyz", "étaoin漢")]]
+    for word in words:
+        (_, ids), = encoder.encode([word])
+        assert ids == ",".join(map(str, library.encode(word, add_special_tokens=False).ids))
+
+
 def test_documents_keep_their_token_ids(spark, scratch):
     library = tokenizers.Tokenizer.from_file(PATH)
     texts = {1: "The river, the 漢 stone.", 2: None, 3: "", 4: "x<|endoftext|>y " * 50}
