@@ -14,14 +14,17 @@ def lag_columns(
     n_lags: int = 7,
     first_lag: int = 1,
     mask_null_keys: bool = True,
+    spread_by: Sequence[str] = (),
 ) -> list[Column]:
     """``<m>_<k>`` for k = 1..n_lags holding the value ``k - 1 + first_lag`` rows earlier.
 
     With ``first_lag=1`` ``_1`` is the previous row; with ``first_lag=0`` ``_1`` is the row
     itself (the current period counts as history). Rows with a null key get null lags.
     All lags share one window, so Spark plans one shuffle and one sort for all of them.
+    ``spread_by`` names columns that split the rows with a null key over more tasks and have
+    one value within every other group.
     """
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
+    w = Window.partitionBy(*keys, *spread_by).orderBy(*[F.col(c).asc_nulls_last() for c in order_by])
     valid = None
     if mask_null_keys:
         for k in keys:

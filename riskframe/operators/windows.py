@@ -34,15 +34,16 @@ def rolling(
 
     ``window > 0`` is the last ``window`` rows including the current one; ``window = 0``
     runs from the group's first row. The result is null unless the frame holds at least
-    ``min_periods`` non-null values, and null for rows with a null key.
+    ``min_periods`` non-null values, and null for rows with a null key. Those belong to no
+    group, so they are dealt out by their order columns instead of piling up in one task.
     """
     if how not in _AGGS:
         raise ValueError(f"unknown aggregate {how!r}; use one of {sorted(_AGGS)}")
     if window < 0 or min_periods < 0:
         raise ValueError("window and min_periods must be non-negative")
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    frame = w.rowsBetween(Window.unboundedPreceding if window == 0 else 1 - window, Window.currentRow)
     valid = _valid(keys)
+    w = Window.partitionBy(*keys, F.when(~valid, F.xxhash64(*order_by))).orderBy(*order_by)
+    frame = w.rowsBetween(Window.unboundedPreceding if window == 0 else 1 - window, Window.currentRow)
     new = []
     for c in columns:
         x = F.col(c).cast("double")

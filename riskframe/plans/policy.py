@@ -21,7 +21,8 @@ from ..session import new_work_dir
 from ..sources.tables import read_table
 
 VEHICLE_KEYS = ["cuc", "placa"]
-PERIOD_KEYS = ["cuc", "placa", "periodo"]
+# Period of a row without plate or customer, null for all others.
+UNKNOWN_PERIOD = "_unknown_period"
 CLAIM_COUNT, CLAIM_AMOUNT = "nro_siniestros", "mto_siniestro"
 N_LAGS = 7
 
@@ -68,23 +69,33 @@ def policies_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_policies(read_table(spark, data_dir, "policy_history"))
 
 
-def one_row_per_period(cleaned: DataFrame) -> DataFrame:
-    """One row per ``(cuc, placa, periodo)``, null plates equal, lowest ``unnamed_0`` kept.
+def _vehicle_periods(cleaned: DataFrame) -> DataFrame:
+    """:func:`one_row_per_period` with the column that spreads rows of unknown vehicles.
 
     The rows are hash-partitioned by vehicle once; the deduplication and every later
     window on the vehicle reuse that partitioning, so the wide rows are shuffled once.
+    Rows without a plate or customer are no vehicle's history. They are dealt out by
+    period, since one customer (a leasing firm, say) may hold very many of them.
     """
-    return keep_first_ranked(cleaned.repartition(*VEHICLE_KEYS), PERIOD_KEYS, ["unnamed_0"])
+    unknown = F.col("cuc").isNull() | F.col("placa").isNull()
+    dealt = cleaned.withColumn(UNKNOWN_PERIOD, F.when(unknown, F.col("periodo"))).repartition(*VEHICLE_KEYS, UNKNOWN_PERIOD)
+    return keep_first_ranked(dealt, [*VEHICLE_KEYS, UNKNOWN_PERIOD, "periodo"], ["unnamed_0"])
+
+
+def one_row_per_period(cleaned: DataFrame) -> DataFrame:
+    """One row per ``(cuc, placa, periodo)``, null plates equal, lowest ``unnamed_0`` kept."""
+    return _vehicle_periods(cleaned).drop(UNKNOWN_PERIOD)
 
 
-def with_claim_history(periods: DataFrame, first_lag: int = 1) -> DataFrame:
-    """Lags of claim count and amount per vehicle, summary, recency and targets.
+def with_claim_history(cleaned: DataFrame, first_lag: int = 1) -> DataFrame:
+    """One row per vehicle and period with lags of claim count and amount, summary, recency and targets.
 
     ``first_lag=1``: ``_k`` is ``k`` rows earlier (training view). ``first_lag=0``: ``_k`` is
     ``k - 1`` rows earlier, so the current period counts as history (scoring view).
     """
-    lags = lag_columns(VEHICLE_KEYS, ["periodo"], [CLAIM_COUNT, CLAIM_AMOUNT], N_LAGS, first_lag)
-    drop = set(LAG_NAMES) | {"flag_renovacion", "target1", "target2", "target3"} | set(SUMMARY_NAMES)
+    periods = _vehicle_periods(cleaned)
+    lags = lag_columns(VEHICLE_KEYS, ["periodo"], [CLAIM_COUNT, CLAIM_AMOUNT], N_LAGS, first_lag, spread_by=[UNKNOWN_PERIOD])
+    drop = {UNKNOWN_PERIOD} | set(LAG_NAMES) | {"flag_renovacion", "target1", "target2", "target3"} | set(SUMMARY_NAMES)
     base = periods.select(*[c for c in periods.columns if c not in drop], *lags)
     flag_src = F.col(f"{CLAIM_COUNT}_1") if first_lag == 1 else F.col(CLAIM_COUNT)
     masked_flag = F.when(F.col("placa").isNotNull() & flag_src.isNotNull(), 1).otherwise(0)
@@ -99,7 +110,7 @@ def with_claim_history(periods: DataFrame, first_lag: int = 1) -> DataFrame:
 
 def claim_history_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cleaned columns plus the claims history, one row per vehicle and period."""
-    return with_claim_history(one_row_per_period(policies_cleaned(spark, data_dir)))
+    return with_claim_history(policies_cleaned(spark, data_dir))
 
 
 def renewal_pairs(renewals: DataFrame, persons: DataFrame) -> DataFrame:
@@ -200,7 +211,7 @@ def renewal_scoring_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest history row of each vehicle due for renewal, history shifted to include it."""
     cleaned = policies_cleaned(spark, data_dir)
     pairs = renewal_pairs(read_table(spark, data_dir, "renewals"), read_table(spark, data_dir, "persons"))
-    shifted = with_claim_history(one_row_per_period(due_for_renewal(cleaned, pairs)), first_lag=0)
+    shifted = with_claim_history(due_for_renewal(cleaned, pairs), first_lag=0)
     return scoring_rows(shifted, pairs, anchor=one_row_per_period(cleaned)).select(*RENEWAL_BASE_COLUMNS)
 
 
