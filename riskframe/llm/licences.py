@@ -44,9 +44,9 @@ def words_of(text: Column) -> Column:
 
 
 def runs(words: Column, k: int) -> Column:
-    """Hash of every ``k`` consecutive words, in order (empty when there are fewer)."""
-    places = F.when(F.size(words) >= k, F.sequence(F.lit(0), F.size(words) - k)).otherwise(F.array().cast("array<int>"))
-    return F.transform(places, lambda i: F.xxhash64(*[F.get(words, i + j) for j in range(k)]))
+    """Every ``k`` consecutive words, in order (none when there are fewer)."""
+    places = F.when(F.size(words) >= k, F.sequence(F.lit(1), F.size(words) - k + 1)).otherwise(F.array().cast("array<int>"))
+    return F.transform(places, lambda i: F.slice(words, i, k))
 
 
 def template_table(spark: SparkSession, phrases: list[tuple[str, str]], notices: list[tuple[str, str]]) -> DataFrame:
@@ -57,20 +57,36 @@ def template_table(spark: SparkSession, phrases: list[tuple[str, str]], notices:
     )
 
 
-def in_order(votes: Column, runs: Column, k: int) -> Column:
-    """The longest chain of matching runs that go forward in both document and template.
+def matches_of(votes: Column) -> Column:
+    """Matching runs by place, each with its place ``at`` in the document and ``back``, minus its place in the template.
 
-    ``votes`` are structs of ``diagonal`` and ``matched`` (bit i: the template's run i), ``runs``
-    is the template's number of runs. Returns a struct: ``n`` runs, document ``words`` that they
-    explain, and the places ``first`` and ``last`` of the outer runs.
+    ``votes`` are structs of ``diagonal``, ``block`` and ``matched`` (bit i: the template's run ``64 * block + i``).
     """
-    places = F.sequence(F.lit(0), runs - 1)
     of_vote = lambda v: F.transform(
-        F.filter(places, lambda t: F.call_function("getbit", v["matched"], t) == 1),
-        lambda t: F.struct((v["diagonal"] + t).alias("at"), (-t).alias("back")),
+        F.filter(F.sequence(F.lit(0), F.lit(63)), lambda i: F.call_function("getbit", v["matched"], i) == 1),
+        lambda i: F.struct((v["diagonal"] + v["block"] * 64 + i).alias("at"), (-v["block"] * 64 - i).alias("back")),
+    )
+    # Of several runs at one place the last comes first, so that they do not chain.
+    return F.array_sort(F.flatten(F.transform(votes, of_vote)))
+
+
+def on_one_diagonal(matches: Column, k: int) -> Column:
+    """What :func:`in_order` returns for matches of a single diagonal, all of which are in order."""
+    steps = F.zip_with(F.slice(matches, 2, F.size(matches)), matches, lambda b, a: F.least(F.lit(k), b["at"] - a["at"]))
+    words = F.aggregate(F.slice(steps, 1, F.size(matches) - 1), F.lit(k), lambda total, n: total + n)
+    return F.struct(
+        F.size(matches).alias("n"), words.cast("int").alias("words"),
+        F.get(matches, F.lit(0))["at"].cast("int").alias("first"), F.element_at(matches, -1)["at"].cast("int").alias("last"),
     )
-    # By place; of several runs at one place the last comes first, so that they do not chain.
-    matches = F.array_sort(F.flatten(F.transform(votes, of_vote)))
+
+
+def in_order(matches: Column, runs: Column, k: int) -> Column:
+    """The longest chain of matching runs that go forward in both document and template.
+
+    ``runs`` is the template's number of runs. Returns a struct: ``n`` runs, document ``words`` that
+    they explain, and the places ``first`` and ``last`` of the outer runs.
+    """
+    places = F.sequence(F.lit(0), runs - 1)
     chain = lambda n, words, first, last: F.struct(
         n.cast("int").alias("n"), words.cast("int").alias("words"), first.cast("int").alias("first"), last.cast("int").alias("last")
     )
@@ -112,7 +128,7 @@ def scan_licences(
     """Licence spans of ``documents`` (``doc_id``, ``text``), one row per document.
 
     Columns: ``doc_id``, ``n_words``, ``spans`` (array of ``start``, ``template``, ``label``,
-    ``exact``, ``coverage``). Templates have at least ``k`` words. A notice counts when at least
+    ``exact``, ``coverage``). Templates have at least ``k`` words and may be whole licences. A notice counts when at least
     ``share`` of its runs stand, in order, on diagonals at most ``drift`` apart, and no overlapping
     notice explains more words. Null and empty
     texts have no words and no spans. Documents are told apart by ``doc_id`` and text: repeated
@@ -120,30 +136,36 @@ def scan_licences(
     """
     templates = template_table(documents.sparkSession, phrases, notices)
     grams = templates.select(
-        "template", "label", "exact", F.size("t_words").alias("t_size"), F.posexplode(runs(F.col("t_words"), k)).alias("t_at", "code"), "t_words"
-    ).select("*", F.slice("t_words", F.col("t_at") + 1, k).alias("t_run")).drop("t_words")
+        "template", "label", "exact", F.size("t_words").alias("t_size"), F.posexplode(runs(F.col("t_words"), k)).alias("t_at", "t_run")
+    ).withColumn("code", F.xxhash64("t_run"))
     base = documents.select("doc_id", F.xxhash64("text").alias("text_code"), words_of(F.col("text")).alias("words"))
     votes = (
         # The outer form keeps Spark from adding a filter that would split the text once per word.
-        base.select("doc_id", "text_code", "words", F.posexplode_outer(runs(F.col("words"), k)).alias("at", "code"))
+        base.select("doc_id", "text_code", F.posexplode_outer(runs(F.col("words"), k)).alias("at", "run"))
+        .withColumn("code", F.xxhash64("run"))
         .join(F.broadcast(grams), "code")
-        .where(F.slice("words", F.col("at") + 1, k) == F.col("t_run"))
-        .groupBy("doc_id", "text_code", "template", "label", "exact", "t_size", (F.col("at") - F.col("t_at")).alias("diagonal"))
-        .agg(F.expr("bit_or(shiftleft(1L, t_at))").alias("matched"))
+        .where(F.col("run") == F.col("t_run"))
+        .groupBy("doc_id", "text_code", "template", "label", "exact", "t_size", (F.col("at") - F.col("t_at")).alias("diagonal"),
+                 F.expr("cast(t_at div 64 as int)").alias("block"))
+        .agg(F.expr("bit_or(shiftleft(1L, t_at % 64))").alias("matched"))
     )
     # Phrases count on a single diagonal only; notices may drift over neighbouring ones.
     order = Window.partitionBy("doc_id", "text_code", "template").orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(order)
     merged = (
-        votes.withColumn("fresh", F.when(F.col("exact") | gap.isNull() | (gap > drift), 1).otherwise(0))
+        votes.withColumn("fresh", F.when(gap.isNull() | (gap > F.when(F.col("exact"), 0).otherwise(drift)), 1).otherwise(0))
         .withColumn("run", F.sum("fresh").over(order))
         .groupBy("doc_id", "text_code", "template", "label", "exact", "t_size", "run")
-        .agg(F.min("diagonal").alias("start"), F.bit_or("matched").alias("matched"), F.collect_list(F.struct("diagonal", "matched")).alias("votes"))
+        .agg(F.min("diagonal").alias("start"), F.max("diagonal").alias("end"), F.sum(F.bit_count("matched")).alias("n_matches"),
+             F.collect_list(F.struct("diagonal", "block", "matched")).alias("votes"))
     )
     size, least = F.col("t_size") - k + 1, F.when(F.col("exact"), 1.0).otherwise(share)
+    different = F.size(F.array_distinct(F.transform("matches", lambda m: m["back"])))
     verified = (
-        merged.where(F.bit_count("matched") / size >= least)
-        .withColumn("chain", in_order(F.col("votes"), size, k))
+        merged.where(F.col("n_matches") / size >= least)
+        .withColumn("matches", matches_of(F.col("votes"))).where(different / size >= least)
+        .withColumn("chain", F.when(F.col("start") == F.col("end"), on_one_diagonal(F.col("matches"), k))
+                    .otherwise(in_order(F.col("matches"), size, k)))
         .withColumn("coverage", F.col("chain.n") / size).where(F.col("coverage") >= least)
     )
     found = verified.groupBy("doc_id", "text_code").agg(
