@@ -70,6 +70,32 @@ def test_similar_texts(documents, rows):
     assert Counter(map(tuple, shingles.similar_texts(documents).collect())) == expected
 
 
+def test_similar_sets_share_a_part():
+    rng = np.random.default_rng(3)
+    for size in (1, 3, 4, 7, 20, 100, 300) * 20:
+        for percent in (50, 75, 90):
+            one = np.unique(rng.integers(0, 1 << 64, size, dtype=np.uint64))
+            removed = int(rng.integers(0, size - -(-size * percent // 100) + 1))
+            added = int(rng.integers(0, (size - removed) * 100 // percent - size + 1))
+            other = np.unique(np.concatenate((rng.permutation(one)[removed:], rng.integers(0, 1 << 64, added, dtype=np.uint64))))
+            token, owner = shingles.shared_parts([one, other], one[::3], percent / 100)
+            assert set(token[owner == 0]) & set(token[owner == 1])
+
+
+def test_passages_shared_by_two_texts_do_not_chain_all_texts(spark):
+    # Made up: each of 20 passages of a text is also in one other text, so no two texts are similar.
+    rng = random.Random(8)
+    places = [i for i in range(300) for _ in range(20)]
+    rng.shuffle(places)
+    texts = [[] for _ in range(300)]
+    for number, pair in enumerate(zip(places[::2], places[1::2])):
+        for i in pair:
+            texts[i].append(" ".join(f"p{number}w{j}" for j in range(10)))
+    rows = spark.createDataFrame([(i, " ".join(rng.sample(t, len(t)))) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    blocks = components(shingles.candidate_links(rows, 5, 0.75, 8)).groupBy("component").count()
+    assert max([r["count"] for r in blocks.collect()], default=0) < 100
+
+
 def test_chunks_of_a_large_block_are_joined(documents, rows, spark, monkeypatch):
     monkeypatch.setattr(shingles, "CHUNK", 2)
     test_similar_texts(documents, rows)
