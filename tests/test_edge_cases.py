@@ -8,7 +8,7 @@ from riskframe.functions.scales import education_level
 from riskframe.functions.text import geo_prefix, word_tokens, zero_pad_id, composite_key
 from riskframe.operators.cleaning import downcast_plan, row_null_count, snapshot_deltas
 from riskframe.operators.dedupe import dedupe_max_score, keep_extreme
-from riskframe.operators.encoding import fit_rare_levels, fit_sorted_codes
+from riskframe.operators.encoding import apply_level_codes, fit_rare_levels, fit_sorted_codes
 from riskframe.operators.evaluation import auc_table, roc_curve, temporal_split_flags, threshold_metrics
 from riskframe.operators.history import claim_recency, history_summary, lag_columns
 from riskframe.operators.profiling import describe_columns, spread
@@ -199,3 +199,20 @@ def test_threshold_and_auc(spark):
     assert (a["auc"], a["gini"]) == (0.75, 0.5)
     roc = roc_curve(df, ["g"], "y", "s").collect()
     assert len(roc) == 5 and {(r["fpr"], r["tpr"]) for r in roc if r["threshold"] is None} == {(0.0, 0.0)}
+
+
+def test_wide_rows_pass_the_dictionary_joins_as_one_value(spark):
+    rows = spark.createDataFrame([("a", None, 1), ("b", "x", 2), ("z", "x", 3)], "k string, m string, n int").select(
+        "*", *[(F.col("n") + i).alias(f"w{i}") for i in range(50)])
+    dictionary = spark.createDataFrame(
+        [("k", "a", 0), ("k", "b", 1), ("k", "otro", 2), ("m", "nan", 0)], "column_name string, level string, code int")
+    out = apply_level_codes(rows, dictionary, ["k", "m"])
+    assert out.columns == rows.columns + ["k_code", "m_code"]
+    assert [tuple(r) for r in out.orderBy("n").select("k", "m", "w49", "k_code", "m_code").collect()] == [
+        ("a", None, 50, 0, 0), ("b", "x", 51, 1, None), ("z", "x", 52, 2, None)]
+    node, joins = out._jdf.queryExecution().optimizedPlan(), []
+    while node.children().size():
+        if node.nodeName() == "Join":
+            joins.append(node.output().size())
+        node = node.children().apply(0)
+    assert len(joins) == 2 and max(joins) < 10
