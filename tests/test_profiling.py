@@ -2,9 +2,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskframe.plans import evaluation, landing, policy, profiling
+from riskframe.sources import landed
 
 from .compare import assert_same, duckdb_over
 from .conftest import data_dir
@@ -153,3 +155,17 @@ def test_landing_profiles_and_typing(spark):
     types = dict(typed.dtypes)
     assert types["periodo"] == "bigint" and types["sumaseg"] == "bigint" and types["prima_emitida"] == "double"
     assert types["documento"] == "string" and typed.count() == len(lines)
+
+
+def test_files_are_split_one_after_another():
+    taken = []
+
+    def batches():  # made-up extracts, three to a batch
+        for k in range(2):
+            taken.append(k)
+            yield pa.RecordBatch.from_pydict({"path": [f"a/{k}{i}.csv" for i in range(3)], "modified": [k] * 3, "content": [b"c\n1\n2\n", b"", None]})
+
+    split = landed._split_each(batches())
+    first = next(split)
+    assert first.num_rows == 1 and first["rows"].to_pylist() == [[["1"], ["2"]]] and taken == [0]
+    assert [(b.num_rows, b["status"][0].as_py()) for b in split] == [(1, "empty"), (1, "empty"), (1, "ok"), (1, "empty"), (1, "empty")]
