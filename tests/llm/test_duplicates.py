@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from riskframe.llm import exact, passages, shingles, vectors
-from riskframe.llm.components import components
+from riskframe.llm.components import components, lowest
+from riskframe.llm.spread import likely_rows
 
 
 def reachable(ids, links):
@@ -161,3 +162,16 @@ def test_local_stars_keep_components(spark):
     for at_once in (10, 1000):
         stars = links.mapInArrow(lambda batches: local_stars(batches, at_once), "a bigint, b bigint")
         assert set(components(stars).collect()) == set(components(links).collect())
+
+
+def test_nodes_are_repeated_only_for_parts_with_neighbours(spark):
+    pairs = spark.createDataFrame([(i, i + 1) for i in range(0, 200, 2)] + [(1000, i) for i in range(500)], "a bigint, b bigint")
+    found = [tuple(r) for r in lowest(pairs, 32).collect()]
+    assert Counter(n for n, _, _ in found) == {**{i: 1 for i in range(0, 200, 2)}, 1000: 32}
+    assert {(n, low) for n, low, _ in found} == {*((i, i) for i in range(0, 200, 2)), (1000, 0)}
+
+
+def test_rows_without_a_match_are_left_out_before_the_join(spark):
+    rows = spark.createDataFrame([(i, f"text {i}") for i in range(-2000, 2000)] + [(None, "no id")], "id bigint, text string")
+    kept = [r["id"] for r in likely_rows(rows, "id", spark.range(0, 3000, 10)).collect()]
+    assert set(range(0, 2000, 10)) <= set(kept) and len(kept) < 210
