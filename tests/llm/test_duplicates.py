@@ -3,9 +3,11 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskframe.llm import exact, passages, shingles, vectors
@@ -175,3 +177,12 @@ def test_rows_without_a_match_are_left_out_before_the_join(spark):
     rows = spark.createDataFrame([(i, f"text {i}") for i in range(-2000, 2000)] + [(None, "no id")], "id bigint, text string")
     kept = [r["id"] for r in likely_rows(rows, "id", spark.range(0, 3000, 10)).collect()]
     assert set(range(0, 2000, 10)) <= set(kept) and len(kept) < 210
+
+
+def test_hashing_many_texts_takes_little_memory():
+    texts = pa.array(["some words of a text " * 50] * 4000)
+    tracemalloc.start()
+    assert sum(len(sets) for _, sets in shingles.shingle_sets(texts, 5)) == 4000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 << 20
