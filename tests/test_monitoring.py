@@ -38,6 +38,15 @@ def test_drift_equals_plain_counting(spark):
     assert distribution_drift(example, ["x"], [], F.col("old"), F.col("new")).first()["drift"] == 0.5
 
 
+def test_drift_of_many_features_reads_few_columns_at_once(spark, monkeypatch):
+    monkeypatch.setattr("riskframe.operators.drift.FEATURES_AT_ONCE", 3)
+    df = spark.range(40).select((F.col("id") < 20).alias("old"), (F.col("id") >= 20).alias("new"), *[
+        (F.col("id") % 20 + F.when(F.col("id") >= 20, i).otherwise(0)).alias(f"x{i}") for i in range(7)], (F.col("id") % 2).alias("code"))
+    found = {r["feature"]: (r["kind"], r["drift"]) for r in distribution_drift(df, [f"x{i}" for i in range(7)], ["code"], F.col("old"), F.col("new")).collect()}
+    assert found == {f"x{i}": ("number", pytest.approx(i / 20)) for i in range(7)} | {"code": ("category", 0)}
+
+
+
 def test_drift_of_policy_features(spark):
     rows = modelling.feature_drift(spark, data_dir("sf0.001")).collect()
     names = {r["feature"] for r in rows}
