@@ -218,15 +218,13 @@ def test_wide_rows_pass_the_dictionary_joins_as_one_value(spark):
     assert len(joins) == 2 and max(joins) < 10
 
 
-def test_codes_are_the_same_looked_up_or_joined(spark, monkeypatch):
-    from riskframe.operators import encoding
+def test_codes_are_the_same_looked_up_or_joined(spark):
     df = spark.createDataFrame([("a", "x"), (None, "y"), ("new", None), ("otro", "x")], "p string, q string")
     dictionary = spark.createDataFrame(
         [("p", "a", 0, 1), ("p", "nan", 1, 1), ("p", "otro", 2, 1), ("q", "x", 0, 1), ("r", "x", 5, 1)], "column_name string, level string, code int, n_rows int")
     expected = [("a", "x", 0, 0), ("new", None, 2, None), ("otro", "x", 2, 0), (None, "y", 1, None)]
     for limit, joins in ((500, 0), (2, 1), (0, 2)):
-        monkeypatch.setattr(encoding, "LOOKUP_LEVELS", limit)
-        coded = encoding.apply_level_codes(df, dictionary, ["p", "q"])
+        coded = apply_level_codes(df, dictionary, ["p", "q"], lookup_levels=limit)
         assert coded.columns == ["p", "q", "p_code", "q_code"]
         assert sorted(map(tuple, coded.collect()), key=str) == sorted(expected, key=str)
         assert coded._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == joins
